@@ -265,3 +265,20 @@ def duplicate_transactions(spark, tables_dir):
     from cardsentry.operators.quality import duplicate_transactions as dups
 
     return dups(read_transactions(spark, table(tables_dir, "card_txns")))
+
+
+# ------------------------------------------------------- changelog profiles
+
+def snapshot_profile_alerts(spark, tables_dir):
+    """Amount and geo rules against the latest changelog profile of each account."""
+    from cardsentry.operators.asof import snapshot_alerts
+
+    snapshot = prof.latest_profiles(read_profile_records(spark, tables_dir))
+    return snapshot_alerts(_valid(spark, tables_dir), snapshot, DEFAULTS)
+
+
+def asof_profile_alerts(spark, tables_dir):
+    """Amount and geo rules against the changelog profile as of each transaction."""
+    from cardsentry.operators.asof import asof_alerts
+
+    return asof_alerts(_valid(spark, tables_dir), read_profile_records(spark, tables_dir), DEFAULTS)
