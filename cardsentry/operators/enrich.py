@@ -9,7 +9,8 @@ One pass over the valid transactions yields, per row:
 - ``prev_city``, ``prev_country``, ``prev_ts``: the previous arrival;
 - ``stream_time``: the largest ``ts`` among earlier arrivals;
 - ``window_start``, ``window_end``, ``late`` and ``position`` (1-based rank of
-  the row among the counted, i.e. not late, rows of its account and window).
+  the row among the counted, i.e. not late, rows of its account and window);
+- ``block``: the row's block within its account (0 unless the account is cut).
 
 "Earlier" always means arrival order (``seq``), never event time.  The rules
 in :mod:`cardsentry.operators.rules` are plain column expressions over this
@@ -44,7 +45,7 @@ ENRICHED_COLUMNS = TRANSACTION_COLUMNS + [
     "prior_count", "prior_mean", "prior_m2", "prior_stddev",
     "txn_count", "total_amount", "avg_amount", "sum_squared_diff", "stddev",
     "prev_city", "prev_country", "prev_ts", "stream_time",
-    "window_start", "window_end", "late", "position",
+    "window_start", "window_end", "late", "position", "block",
 ]
 
 _UNB = Window.unboundedPreceding

@@ -282,3 +282,86 @@ def asof_profile_alerts(spark, tables_dir):
     from cardsentry.operators.asof import asof_alerts
 
     return asof_alerts(_valid(spark, tables_dir), read_profile_records(spark, tables_dir), DEFAULTS)
+
+
+# ------------------------------------------------------------ layouts and I/O
+
+def partition_transactions(spark, tables_dir):
+    """Valid transactions written into 12 account buckets, read back."""
+    from cardsentry.plans.partitioning import read_buckets, write_buckets
+
+    out = new_run_dir(spark, "buckets")
+    write_buckets(_valid(spark, tables_dir), out, 12)
+    return read_buckets(spark, out).select("transaction_id", "account_id", "seq", "bucket")
+
+
+def transactions_avro_roundtrip(spark, tables_dir):
+    from cardsentry.sources.avro import roundtrip_transactions
+
+    return roundtrip_transactions(spark, _valid(spark, tables_dir), new_run_dir(spark, "avro"))
+
+
+def export_alerts_avro(spark, tables_dir):
+    from cardsentry.sources.avro import export_alerts
+
+    return export_alerts(spark, _store(spark, tables_dir), new_run_dir(spark, "alerts-avro"))
+
+
+def alerts_to_json(spark, tables_dir):
+    from cardsentry.sources.jsonio import alerts_to_json as to_json
+
+    return to_json(_store(spark, tables_dir))
+
+
+def alerts_from_json(spark, tables_dir):
+    from cardsentry.sources.jsonio import alerts_from_json as from_json
+    from cardsentry.sources.jsonio import alerts_to_json as to_json
+
+    return from_json(to_json(_store(spark, tables_dir)))
+
+
+# ------------------------------------------------------- labels and models
+
+def _labels(spark, tables_dir):
+    from cardsentry.operators.labels import injection_labels as parse
+    from cardsentry.schemas import INJECTION_LOG
+
+    return parse(spark.read.schema(INJECTION_LOG).parquet(table(tables_dir, "injection_log")))
+
+
+def injection_labels(spark, tables_dir):
+    return _labels(spark, tables_dir)
+
+
+def rule_label_evaluation(spark, tables_dir):
+    from cardsentry.operators.labels import rule_label_evaluation as evaluate
+
+    valid = _valid(spark, tables_dir)
+    alerts = rules.detect(enrich(valid, DEFAULTS), DEFAULTS)
+    return evaluate(alerts, _labels(spark, tables_dir), valid)
+
+
+def inject_anomalies(spark, tables_dir):
+    from cardsentry.operators.synthetic import inject_anomalies as inject
+
+    return inject(_valid(spark, tables_dir), 0.02, 0.01, 7)
+
+
+def injected_recall(spark, tables_dir):
+    """Inject anomalies into the valid transactions, detect, and report recall."""
+    from cardsentry.plans.evaluation import injected_recall as recall
+
+    return recall(_valid(spark, tables_dir), DEFAULTS, amount_rate=0.02, geo_rate=0.01, seed=7)
+
+
+def approx_amount_quantiles(spark, tables_dir):
+    from cardsentry.operators.sketches import amount_quantiles
+
+    return amount_quantiles(_valid(spark, tables_dir))
+
+
+def fraud_scores(spark, tables_dir):
+    from cardsentry.plans.scoring import run_scoring
+
+    enriched = _enriched(spark, tables_dir)
+    return run_scoring(spark, enriched, _labels(spark, tables_dir), new_run_dir(spark, "scores"))
