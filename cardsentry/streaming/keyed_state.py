@@ -1,0 +1,234 @@
+"""Per-account detection state for streams, advanced one micro-batch at a time.
+
+For each account the state holds the running moments (count, mean, M2,
+total), the last arrival's location and ``seq``, the stream time (largest
+event time seen) and the open velocity window with its count.  State is
+constant-size per account and never expires.
+
+Rows of a group are sorted by ``seq`` and processed with vectorised numpy:
+moments of the batch prefix use sums shifted by the state's mean and are
+merged into the state with the pairwise (Chan) formula.  Copies of rows
+already processed (``seq`` not above the last one) are dropped, so a row
+that landed twice is counted once.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from cardsentry.config import DetectionConfig
+from cardsentry.operators.enrich import ENRICHED_COLUMNS
+from cardsentry.schemas import TRANSACTION_COLUMNS
+
+STATE = T.StructType([
+    T.StructField("n", T.LongType()),
+    T.StructField("mean", T.DoubleType()),
+    T.StructField("m2", T.DoubleType()),
+    T.StructField("total", T.DoubleType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("last_city", T.StringType()),
+    T.StructField("last_country", T.StringType()),
+    T.StructField("last_ts_us", T.LongType()),
+    T.StructField("max_ts_us", T.LongType()),
+    T.StructField("win_start_us", T.LongType()),
+    T.StructField("win_count", T.LongType()),
+])
+
+_OUT = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("account_id", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("merchant", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("ts_us", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("prior_count", T.LongType()),
+    T.StructField("prior_mean", T.DoubleType()),
+    T.StructField("prior_m2", T.DoubleType()),
+    T.StructField("txn_count", T.LongType()),
+    T.StructField("total_amount", T.DoubleType()),
+    T.StructField("avg_amount", T.DoubleType()),
+    T.StructField("sum_squared_diff", T.DoubleType()),
+    T.StructField("prev_city", T.StringType()),
+    T.StructField("prev_country", T.StringType()),
+    T.StructField("prev_ts_us", T.LongType()),
+    T.StructField("stream_time_us", T.LongType()),
+    T.StructField("window_start_us", T.LongType()),
+    T.StructField("late", T.BooleanType()),
+    T.StructField("position", T.LongType()),
+])
+
+_INPUT_COLUMNS = [c for c in TRANSACTION_COLUMNS if c != "ts"] + ["ts_us"]
+
+
+def advance(rows: pd.DataFrame, state: tuple | None, window_us: int):
+    """Enrich one account's new rows given its state; return (rows, new state).
+
+    ``rows`` holds the transaction columns with ``ts_us`` (epoch micros)
+    instead of ``ts``.  Pure function, used by the streaming operator and
+    directly testable.
+    """
+    rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq")
+    if state is not None:
+        (n0, mean0, m20, total0, last_seq, l_city, l_country, l_ts, max_ts, w_start, w_count) = state
+        rows = rows[rows["seq"] > last_seq]
+    else:
+        n0, mean0, m20, total0 = 0, 0.0, 0.0, 0.0
+        l_city = l_country = l_ts = max_ts = w_start = None
+        w_count = 0
+    k = len(rows)
+    if k == 0:
+        return rows.iloc[0:0], state
+    x = rows["amount"].to_numpy(dtype="float64")
+    ts = rows["ts_us"].to_numpy(dtype="int64")
+    j = np.arange(1, k + 1, dtype="float64")
+
+    shift = mean0 if n0 > 0 else x[0]
+    y = x - shift
+    cs = np.cumsum(y)
+    lmean = shift + cs / j
+    lm2 = np.maximum(np.cumsum(y * y) - cs * cs / j, 0.0)
+    if n0 > 0:
+        n = n0 + j
+        d = lmean - mean0
+        mean = mean0 + d * j / n
+        m2 = m20 + lm2 + d * d * n0 * j / n
+    else:
+        n, mean, m2 = j, lmean, lm2
+    total = total0 + np.cumsum(x)
+
+    prior_count = (n - 1).astype("int64")
+    prior_mean = np.concatenate([[mean0 if n0 > 0 else np.nan], mean[:-1]])
+    prior_m2 = np.concatenate([[m20 if n0 > 0 else np.nan], m2[:-1]])
+
+    cities = rows["city"].tolist()
+    countries = rows["country"].tolist()
+    prev_city = [l_city] + cities[:-1]
+    prev_country = [l_country] + countries[:-1]
+    prev_ts = [l_ts] + ts[:-1].tolist()
+
+    run_max = np.maximum.accumulate(ts)
+    before = np.concatenate([[np.iinfo("int64").min], run_max[:-1]])
+    if max_ts is not None:
+        before = np.maximum(before, max_ts)
+    has_before = np.ones(k, dtype=bool)
+    if max_ts is None:
+        has_before[0] = False
+    wstart = ts - np.mod(ts, window_us)
+    late = has_before & (before >= wstart + window_us)
+
+    position = np.full(k, -1, dtype="int64")
+    cur_start, cur_count = w_start, w_count
+    counted_idx = np.flatnonzero(~late)
+    if len(counted_idx):
+        ws_c = wstart[counted_idx]
+        prev_ws = np.concatenate([[cur_start if cur_start is not None else np.iinfo("int64").min], ws_c[:-1]])
+        new_group = ws_c != prev_ws
+        group = np.cumsum(new_group)
+        first_continues = not new_group[0]
+        starts = np.flatnonzero(new_group)
+        pos = np.arange(len(ws_c)) + 1
+        base = np.zeros(len(ws_c), dtype="int64")
+        if len(starts):
+            base_per_group = np.concatenate([[0], starts])
+            base = base_per_group[group]
+        pos = pos - base
+        if first_continues:
+            pos = np.where(group == 0, pos + cur_count, pos)
+        position[counted_idx] = pos
+        cur_start = int(ws_c[-1])
+        cur_count = int(pos[-1])
+
+    out = pd.DataFrame({
+        "transaction_id": rows["transaction_id"].to_numpy(),
+        "account_id": rows["account_id"].to_numpy(),
+        "amount": x,
+        "currency": rows["currency"].to_numpy(),
+        "merchant": rows["merchant"].to_numpy(),
+        "city": cities,
+        "country": countries,
+        "ts_us": ts,
+        "seq": rows["seq"].to_numpy(dtype="int64"),
+        "prior_count": prior_count,
+        "prior_mean": prior_mean,
+        "prior_m2": prior_m2,
+        "txn_count": n.astype("int64"),
+        "total_amount": total,
+        "avg_amount": mean,
+        "sum_squared_diff": m2,
+        "prev_city": prev_city,
+        "prev_country": prev_country,
+        "prev_ts_us": pd.array(prev_ts, dtype="Int64"),
+        "stream_time_us": pd.Series(np.where(has_before, before, 0), dtype="Int64").where(has_before),
+        "window_start_us": wstart,
+        "late": late,
+        "position": pd.Series(position, dtype="Int64").where(~late),
+    })
+    new_state = (
+        int(n[-1]), float(mean[-1]), float(m2[-1]), float(total[-1]), int(out["seq"].iloc[-1]),
+        cities[-1], countries[-1], int(ts[-1]),
+        int(run_max[-1] if max_ts is None else max(max_ts, run_max[-1])),
+        cur_start, int(cur_count),
+    )
+    return out, new_state
+
+
+def _make_update(window_us: int):
+    def update(key, pdfs, state):
+        frames = [p for p in pdfs]
+        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=_INPUT_COLUMNS)
+        current = state.get if state.exists else None
+        out, new_state = advance(rows, current, window_us)
+        if new_state is not None and new_state != current:
+            state.update(new_state)
+        if len(out):
+            yield out
+
+    return update
+
+
+def _ship_by_value() -> None:
+    # The state function needs only numpy and pandas on executors; sending
+    # this module's code with it means executors need not install the package.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def enrich_stream(valid: DataFrame, config: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Streaming counterpart of :func:`cardsentry.operators.enrich.enrich`.
+
+    ``valid`` is a stream of valid transactions in which each account's rows
+    arrive in ``seq`` order.  The output has the batch enrichment's columns.
+    """
+    _ship_by_value()
+    w_us = config.window_micros
+    keyed = valid.select(*[c for c in TRANSACTION_COLUMNS if c != "ts"], F.unix_micros("ts").alias("ts_us"))
+    raw = keyed.groupBy("account_id").applyInPandasWithState(
+        _make_update(w_us), _OUT, STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    prior_sd = F.when(F.col("prior_count") > 0, F.sqrt(F.greatest(F.col("prior_m2"), F.lit(0.0)) / F.col("prior_count")))
+    sd = F.sqrt(F.greatest(F.col("sum_squared_diff"), F.lit(0.0)) / F.col("txn_count"))
+    return raw.select(
+        "transaction_id", "account_id", "amount", "currency", "merchant", "city", "country",
+        F.timestamp_micros("ts_us").alias("ts"), "seq",
+        "prior_count",
+        F.when(F.col("prior_count") > 0, F.col("prior_mean")).alias("prior_mean"),
+        F.when(F.col("prior_count") > 0, F.col("prior_m2")).alias("prior_m2"),
+        prior_sd.alias("prior_stddev"),
+        "txn_count", "total_amount", "avg_amount", "sum_squared_diff", sd.alias("stddev"),
+        "prev_city", "prev_country", F.timestamp_micros("prev_ts_us").alias("prev_ts"),
+        F.timestamp_micros("stream_time_us").alias("stream_time"),
+        F.timestamp_micros("window_start_us").alias("window_start"),
+        F.timestamp_micros(F.col("window_start_us") + F.lit(w_us)).alias("window_end"),
+        "late", "position", F.lit(0).alias("block"),
+    ).select(*ENRICHED_COLUMNS)
