@@ -111,7 +111,9 @@ def asof_profiles(
     )
     local = blocked.withColumn("_best", F.max_by("_rec", "_rec.rseq").over(wb))
     if plan.splits:
-        summary = blocked.where(F.col("_kind") == 1).groupBy("account_id", "block").agg(
+        # Every block needs a summary row, also blocks holding no records,
+        # so later blocks can find the prefix; max_by skips null orderings.
+        summary = blocked.groupBy("account_id", "block").agg(
             F.max_by("_rec", "_rec.rseq").alias("_bbest")
         )
         prev = Window.partitionBy("account_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,0 +1,55 @@
+"""The streaming state step equals batch enrichment, however rows are split."""
+
+import pandas as pd
+import pytest
+
+from cardsentry.config import DetectionConfig
+from cardsentry.operators.enrich import enrich
+from cardsentry.streaming.keyed_state import advance
+from tests.helpers import txns
+
+CFG = DetectionConfig(velocity_threshold=3, window_minutes=1)
+
+
+def _rows(spark, spec):
+    df = txns(spark, spec).toPandas()
+    df["ts_us"] = (pd.to_datetime(df["ts"], utc=True).astype("int64") // 1000).astype("int64")
+    return df.drop(columns=["ts"])
+
+
+def _run(pdf, splits):
+    state, outs, start = None, [], 0
+    for stop in splits + [len(pdf)]:
+        out, state = advance(pdf.iloc[start:stop], state, CFG.window_micros)
+        outs.append(out)
+        start = stop
+    return pd.concat(outs, ignore_index=True)
+
+
+SPEC = [(100, 0, "NYC", "US"), (200, 1), (400, 2, "Paris", "FR"), (100, 65), (100, 66),
+        (5, 30), (100, 67), (100, 68), (3000, 200, "Tokyo", "JP")]
+
+
+@pytest.mark.parametrize("splits", [[], [1], [3, 4], [1, 2, 3, 4, 5, 6, 7, 8]])
+def test_state_step_equals_batch(spark, splits):
+    pdf = _rows(spark, SPEC)
+    got = _run(pdf, splits).set_index("seq")
+    want = enrich(txns(spark, SPEC), CFG).toPandas().sort_values("seq").set_index("seq")
+    assert list(got.index) == list(want.index)
+    for c in ["prior_count", "txn_count", "late", "prev_country"]:
+        assert list(got[c]) == list(want[c]), c
+    assert [None if pd.isna(x) else int(x) for x in got["position"]] == [
+        None if pd.isna(x) else int(x) for x in want["position"]
+    ]
+    for c in ["prior_mean", "avg_amount", "sum_squared_diff", "total_amount"]:
+        a, b = got[c].astype(float), want[c].astype(float)
+        assert ((a - b).abs() <= 1e-9 * b.abs().clip(lower=1)).where(b.notna(), a.isna()).all(), c
+
+
+def test_repeated_rows_and_replayed_batches_count_once(spark):
+    pdf = _rows(spark, SPEC)
+    out1, state = advance(pdf.iloc[:5], None, CFG.window_micros)
+    again, state2 = advance(pd.concat([pdf.iloc[3:5], pdf.iloc[3:5]]), state, CFG.window_micros)
+    assert len(again) == 0 and state2 == state
+    out2, _ = advance(pd.concat([pdf.iloc[5:], pdf.iloc[5:]]), state, CFG.window_micros)
+    assert list(out2["seq"]) == list(pdf["seq"].iloc[5:])
