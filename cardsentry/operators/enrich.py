@@ -156,12 +156,17 @@ def enrich(
     config: DetectionConfig = DetectionConfig(),
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     hot_key_limit: int = DEFAULT_HOT_KEY_LIMIT,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Per-transaction prior/running state; see the module docstring.
 
     ``txns`` must hold one row per arrival (valid, de-duplicated transactions).
+    ``sizing`` (optional) is a cheaper frame with ``account_id`` and ``seq``
+    from which hot accounts are sized, such as the raw landed rows: counting
+    copies and invalid rows too only over-estimates, which is safe.
     """
-    plan = plan_blocks(txns, "account_id", F.col("seq"), max_group_rows, hot_key_limit)
+    sizing = txns if sizing is None else sizing
+    plan = plan_blocks(sizing, "account_id", F.col("seq"), max_group_rows, hot_key_limit)
     blocked = assign_blocks(txns, plan, F.col("seq"))
     cut = assign_blocks(rows_of_cut_keys(txns, plan), plan, F.col("seq")) if plan.splits else None
     prefixes = _block_prefixes(cut) if cut is not None else None

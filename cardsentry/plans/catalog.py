@@ -42,8 +42,12 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_valid_transactions(spark, table(tables_dir, "card_txns"))
 
 
+def _landed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_transactions(spark, table(tables_dir, "card_txns")).select("account_id", "seq")
+
+
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich(_valid(spark, tables_dir), DEFAULTS)
+    return enrich(_valid(spark, tables_dir), DEFAULTS, sizing=_landed_keys(spark, tables_dir))
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +74,8 @@ def prior_locations(spark, tables_dir):
 
 def running_profiles(spark, tables_dir):
     """Profile after every transaction, published to the profile changelog."""
-    out = run_detection(_valid(spark, tables_dir), new_run_dir(spark, "detect"), DEFAULTS)
+    out = run_detection(_valid(spark, tables_dir), new_run_dir(spark, "detect"), DEFAULTS,
+                        sizing=_landed_keys(spark, tables_dir))
     return read_profile_output(spark, out)
 
 
@@ -132,7 +137,8 @@ def account_velocity_peaks(spark, tables_dir):
 
 def detect_alerts(spark, tables_dir):
     """All three rules; writes the alert stream and the profile changelog."""
-    out = run_detection(_valid(spark, tables_dir), new_run_dir(spark, "detect"), DEFAULTS)
+    out = run_detection(_valid(spark, tables_dir), new_run_dir(spark, "detect"), DEFAULTS,
+                        sizing=_landed_keys(spark, tables_dir))
     return read_alert_output(spark, out)
 
 
@@ -337,7 +343,7 @@ def rule_label_evaluation(spark, tables_dir):
     from cardsentry.operators.labels import rule_label_evaluation as evaluate
 
     valid = _valid(spark, tables_dir)
-    alerts = rules.detect(enrich(valid, DEFAULTS), DEFAULTS)
+    alerts = rules.detect(enrich(valid, DEFAULTS, sizing=_landed_keys(spark, tables_dir)), DEFAULTS)
     return evaluate(alerts, _labels(spark, tables_dir), valid)
 
 

@@ -61,10 +61,11 @@ def failing_field() -> Column:
 def one_per_arrival(df: DataFrame) -> DataFrame:
     """Collapse rows that landed twice (identical in every column).
 
-    ``distinct`` plans as a hash aggregate with a map-side partial step, so
-    even a huge group of copies is combined before the shuffle.  Grouping on
-    every column (rather than ``seq`` alone) also lets filters on any column,
-    such as an account list, pass below it to the scan.
+    ``distinct`` plans as a keys-only hash aggregate with a map-side partial
+    step, so even a huge group of copies is combined before the shuffle.
+    Grouping on every column (rather than ``seq`` alone, which would need
+    ``first()`` over strings and a sort-based aggregate) also lets filters on
+    any column, such as an account list, pass below it to the scan.
     """
     return df.distinct()
 
