@@ -81,11 +81,16 @@ def alert_id(reason, transaction_id) -> Column:
 
 
 def severity(score) -> Column:
-    """Severity band: critical from 0.9, warning from 0.7, else caution."""
+    """Severity band: critical from 0.9, warning from 0.7, else caution.
+
+    Null and NaN fall to caution (Spark orders NaN above every number, so it
+    is excluded explicitly).
+    """
     score = _c(score)
+    known = ~F.isnan(score)
     return (
-        F.when(score >= CRITICAL_FROM, F.lit(SEVERITY_CRITICAL))
-        .when(score >= WARNING_FROM, F.lit(SEVERITY_WARNING))
+        F.when(known & (score >= CRITICAL_FROM), F.lit(SEVERITY_CRITICAL))
+        .when(known & (score >= WARNING_FROM), F.lit(SEVERITY_WARNING))
         .otherwise(F.lit(SEVERITY_CAUTION))
     )
 
@@ -95,9 +100,13 @@ def _round_half_up(x: Column) -> Column:
 
 
 def percent_label(fraction) -> Column:
-    """``fraction * 100`` rounded half up, then ``%``: 0.8 -> 80%, 0.125 -> 13%."""
-    pct = _round_half_up(_c(fraction) * F.lit(100.0))
-    return F.concat(pct.cast("string"), F.lit("%"))
+    """``fraction * 100`` rounded half up, then ``%``: 0.8 -> 80%, 0.125 -> 13%.
+
+    Null for null and non-finite input.
+    """
+    x = _c(fraction)
+    pct = _round_half_up(x * F.lit(100.0))
+    return F.when(is_finite(x), F.concat(pct.cast("string"), F.lit("%")))
 
 
 def count_label(n) -> Column:

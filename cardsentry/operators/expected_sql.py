@@ -325,7 +325,8 @@ WHERE account_id = 'account_1' AND reason = 'AMOUNT_ANOMALY' AND NOT isnan(risk_
 """
 
 SEVERITY_COUNTS = """
-SELECT CASE WHEN risk_score >= 0.9 THEN 'risk-critical' WHEN risk_score >= 0.7 THEN 'risk-warning'
+SELECT CASE WHEN NOT isnan(risk_score) AND risk_score >= 0.9 THEN 'risk-critical'
+            WHEN NOT isnan(risk_score) AND risk_score >= 0.7 THEN 'risk-warning'
             ELSE 'risk-caution' END AS severity, count(*) AS count
 FROM alert_store GROUP BY 1
 """
@@ -340,9 +341,10 @@ ALERT_REPORT = """
 WITH a AS (SELECT *, floor((epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(detected_at)) / 1000000)::BIGINT AS s
            FROM alert_store)
 SELECT alert_id, reason, account_id, risk_score,
-  CASE WHEN risk_score >= 0.9 THEN 'risk-critical' WHEN risk_score >= 0.7 THEN 'risk-warning'
+  CASE WHEN NOT isnan(risk_score) AND risk_score >= 0.9 THEN 'risk-critical'
+       WHEN NOT isnan(risk_score) AND risk_score >= 0.7 THEN 'risk-warning'
        ELSE 'risk-caution' END AS severity,
-  CASE WHEN risk_score IS NOT NULL THEN floor(risk_score * 100 + 0.5)::BIGINT || '%' END AS risk_label,
+  CASE WHEN isfinite(risk_score) THEN floor(risk_score * 100 + 0.5)::BIGINT || '%' END AS risk_label,
   CASE WHEN s IS NULL THEN NULL
        WHEN s < 60 THEN s || 's ago'
        WHEN floor(s / 60) < 60 THEN floor(s / 60)::BIGINT || 'm ago'

@@ -31,8 +31,8 @@ def quality_report(landed: DataFrame) -> DataFrame:
         *[n(F.col(c).isNull()).alias(f"null_{c}") for c in TRANSACTION_COLUMNS],
         n(amount.isNotNull() & ~is_finite(amount)).alias("nonfinite_amount"),
         n(is_finite(amount) & (amount < 0)).alias("negative_amount"),
-        n(F.col("country").isNotNull() & ~F.col("country").rlike("^[A-Z]{2}$")).alias("bad_country"),
-        n(F.col("currency").isNotNull() & ~F.col("currency").rlike("^[A-Z]{3}$")).alias("bad_currency"),
+        n(F.col("country").isNotNull() & ~F.col("country").rlike(r"\A[A-Z]{2}\z")).alias("bad_country"),
+        n(F.col("currency").isNotNull() & ~F.col("currency").rlike(r"\A[A-Z]{3}\z")).alias("bad_currency"),
     )
     names = [f"null_{c}" for c in TRANSACTION_COLUMNS] + [
         "nonfinite_amount", "negative_amount", "bad_country", "bad_currency",
