@@ -59,4 +59,6 @@ def all_queries() -> dict[str, str]:
         "account_risk_summary": ops.ACCOUNT_RISK_SUMMARY,
         "daily_reason_counts": ops.DAILY_REASON_COUNTS,
         "top_alerted_accounts": ops.TOP_ALERTED_ACCOUNTS,
+        "account_alert_rates": ops.ACCOUNT_ALERT_RATES,
+        "geo_alert_corridors": ops.GEO_ALERT_CORRIDORS,
     }

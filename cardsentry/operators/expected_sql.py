@@ -394,3 +394,27 @@ WITH c AS (SELECT account_id, count(*) AS alerts FROM alert_store WHERE account_
 SELECT (row_number() OVER (ORDER BY alerts DESC, account_id))::INTEGER AS rank, account_id, alerts
 FROM c QUALIFY rank <= 10
 """
+
+ACCOUNT_ALERT_RATES = f"""
+WITH a AS ({DETECT_ALERTS}),
+v AS ({VALID_TRANSACTIONS}),
+t AS (SELECT account_id, count(*) AS transactions FROM v GROUP BY account_id),
+p AS (SELECT account_id,
+        count(*) FILTER (WHERE reason = 'VELOCITY') AS velocity,
+        count(*) FILTER (WHERE reason = 'AMOUNT_ANOMALY') AS amount,
+        count(*) FILTER (WHERE reason = 'IMPOSSIBLE_GEO') AS geo
+      FROM a GROUP BY account_id)
+SELECT t.account_id, transactions, coalesce(velocity, 0) AS velocity, coalesce(amount, 0) AS amount,
+  coalesce(geo, 0) AS geo, coalesce(velocity, 0) + coalesce(amount, 0) + coalesce(geo, 0) AS alerts,
+  (coalesce(velocity, 0) + coalesce(amount, 0) + coalesce(geo, 0)) * 1000.0 / transactions AS alerts_per_1000
+FROM t LEFT JOIN p ON t.account_id = p.account_id
+"""
+
+GEO_ALERT_CORRIDORS = _ENRICHED + """
+SELECT prev_country AS from_country, country AS to_country, count(*) AS alerts,
+  count(DISTINCT account_id) AS accounts
+FROM e
+WHERE prev_ts IS NOT NULL AND prev_country <> country
+  AND epoch_us(ts) - epoch_us(prev_ts) < 3600000000
+GROUP BY 1, 2
+"""

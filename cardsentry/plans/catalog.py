@@ -371,3 +371,22 @@ def fraud_scores(spark, tables_dir):
 
     enriched = _enriched(spark, tables_dir)
     return run_scoring(spark, enriched, _labels(spark, tables_dir), new_run_dir(spark, "scores"))
+
+
+# ------------------------------------------------------------- rule tuning
+
+def account_alert_rates(spark, tables_dir):
+    """Alerts per rule and per 1,000 valid arrivals, for every account."""
+    from cardsentry.operators.detection_views import account_alert_rates as rates
+
+    valid = _valid(spark, tables_dir)
+    alerts = rules.detect(enrich(valid, DEFAULTS, sizing=_landed_keys(spark, tables_dir)), DEFAULTS)
+    return rates(valid, alerts)
+
+
+def geo_alert_corridors(spark, tables_dir):
+    """Country pairs behind location alerts, with alert and account counts."""
+    from cardsentry.operators.detection_views import geo_corridors
+
+    enriched = _enriched(spark, tables_dir)
+    return geo_corridors(enriched, rules.geo_alerts(enriched, DEFAULTS))
