@@ -1,10 +1,11 @@
 """Numbering rows of a globally sorted table without a single-task window.
 
 ``row_number()`` over an un-partitioned window moves every row into one task.
-Instead the table is range-partitioned and sorted by Spark, materialised once
-(so partition contents are fixed), and each row's position is its partition's
-offset plus its index inside the partition.  The offsets table has one row
-per partition, so broadcasting it has a proven small size.
+Instead the table is range-partitioned and sorted by Spark, each row gets its
+partition id and index (``monotonically_increasing_id``), and the table is
+written once to the shared folder so those ids are fixed.  A row's position
+is its partition's offset plus its index inside the partition.  The offsets
+table has one row per partition, so broadcasting it has a proven small size.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.session import materialize
+
 _INDEX_BITS = 33  # monotonically_increasing_id: partition id above bit 33
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` sorted by ``order`` (a total order) with a 1-based position column."""
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered, "ordered")
     part = F.shiftright(F.col("_mid"), _INDEX_BITS)
     index = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -32,7 +35,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     out = ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     return out.withColumn(name, (F.col("_off") + index + F.lit(1)).cast("long")).drop(
         "_part", "_off", "_mid"
-    ).orderBy(name)
+    )
 
 
 def number_small(df: DataFrame, order: list[Column], name: str = "position", typ: str = "long") -> DataFrame:

@@ -24,6 +24,7 @@ from cardsentry.operators.profiles import running_profiles
 from cardsentry.operators.rules import detect
 from cardsentry.operators.store import latest_per_alert, upsert
 from cardsentry.schemas import ALERT_WITH_SEQ, PROFILE
+from cardsentry.session import materialize
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,10 @@ def run_detection(
 ) -> DetectionOutput:
     """Detect over ``txns`` (valid, one row per arrival) and write both outputs.
 
-    The enriched table feeds two writers, so it is checkpointed once to the
-    shared folder instead of being recomputed.
+    The enriched table feeds two writers, so it is written once to the
+    shared folder and read back instead of being recomputed.
     """
-    enriched = enrich(txns, config, **enrich_options).checkpoint(eager=True)
+    enriched = materialize(enrich(txns, config, **enrich_options), "enriched")
     out = DetectionOutput(alerts=f"{out_dir}/alerts", profiles=f"{out_dir}/profiles")
     (
         detect(enriched, config)

@@ -10,6 +10,7 @@ from cardsentry.operators.enrich import enrich
 from cardsentry.operators.rules import detect
 from cardsentry.operators.synthetic import inject_anomalies
 from cardsentry.schemas import TRANSACTION_COLUMNS
+from cardsentry.session import materialize
 
 
 def injected_recall(
@@ -18,10 +19,10 @@ def injected_recall(
 ) -> DataFrame:
     """Per rule: rows injected, injected rows caught by that rule, recall.
 
-    The injected table is checkpointed once, since it feeds both detection
-    and the label join.
+    The injected table is written once, since it feeds both detection and
+    the label join.
     """
-    injected = inject_anomalies(valid, amount_rate, geo_rate, seed).checkpoint(eager=True)
+    injected = materialize(inject_anomalies(valid, amount_rate, geo_rate, seed), "injected")
     alerts = detect(enrich(injected.select(*TRANSACTION_COLUMNS), config), config)
     hit = alerts.groupBy("seq").agg(
         F.max(F.col("reason") == AMOUNT_ANOMALY).alias("hit_amount"),

@@ -30,3 +30,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table(tables_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, job: str):
+    """Write ``df`` as Parquet under a fresh shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing it) with one computation and a columnar, prunable copy.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
