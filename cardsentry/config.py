@@ -35,12 +35,20 @@ class DetectionConfig:
     window_minutes: length of the epoch-aligned tumbling velocity window.
     z_threshold: absolute z-score above which an amount alerts (strictly).
     travel_minutes: a change of country faster than this alerts.
+    velocity_detected_at: ``event`` or ``wall_clock`` time on velocity alerts.
     """
 
+    def __post_init__(self):
+        if self.velocity_detected_at not in ("event", "wall_clock"):
+            raise ValueError("velocity_detected_at must be 'event' or 'wall_clock'")
+
     velocity_threshold: int = 5
     window_minutes: int = 2
     z_threshold: float = 3.0
     travel_minutes: int = 60
+    # "event": velocity alerts carry the transaction time (repeatable);
+    # "wall_clock": the time detection ran, as a live monitor reports it.
+    velocity_detected_at: str = "event"
 
     @property
     def window_micros(self) -> int:

@@ -10,8 +10,9 @@
 
 Every alert carries the ``seq`` of the transaction that raised it and a
 stable id, the MD5 of ``reason:transaction_id``; ``detected_at`` is the
-transaction time.  :func:`detect` builds all three in one pass over one
-enrichment, instead of a union of three scans.
+transaction time (velocity alerts can carry the wall clock instead, see
+:class:`cardsentry.config.DetectionConfig`).  :func:`detect` builds all three
+in one pass over one enrichment, instead of a union of three scans.
 """
 
 from __future__ import annotations
@@ -52,18 +53,22 @@ def velocity_fires(config: DetectionConfig) -> Column:
     return ~F.col("late") & (F.col("position") >= F.lit(config.velocity_threshold))
 
 
-def _alert(reason: str, risk: Column) -> Column:
+def _alert(reason: str, risk: Column, detected_at: Column | None = None) -> Column:
     return F.struct(
         alert_id(reason, "transaction_id").alias("alert_id"),
         F.col("transaction_id"),
         F.col("account_id"),
         F.lit(reason).alias("reason"),
         risk.cast("double").alias("risk_score"),
-        F.col("ts").alias("detected_at"),
+        (F.col("ts") if detected_at is None else detected_at).alias("detected_at"),
         F.col("seq"),
     )
 
 
+def _velocity_time(config: DetectionConfig) -> Column:
+    return F.current_timestamp() if config.velocity_detected_at == "wall_clock" else F.col("ts")
+
+
 def _alert_rows(enriched: DataFrame, reason: str, fires: Column, risk: Column) -> DataFrame:
     return enriched.where(fires).select(_alert(reason, risk).alias("a")).select("a.*")
 
@@ -80,7 +85,7 @@ def velocity_alerts(enriched: DataFrame, config: DetectionConfig = DetectionConf
     """Velocity alerts with the window start and position that raised them."""
     risk = velocity_risk("position", config.velocity_threshold)
     return enriched.where(velocity_fires(config)).select(
-        _alert(VELOCITY, risk).alias("a"), "window_start", "position"
+        _alert(VELOCITY, risk, _velocity_time(config)).alias("a"), "window_start", "position"
     ).select("a.*", "window_start", "position")
 
 
@@ -93,7 +98,10 @@ def detect(enriched: DataFrame, config: DetectionConfig = DetectionConfig()) ->
     candidates = F.array(
         F.when(amount_fires(config), _alert(AMOUNT_ANOMALY, amount_risk(z_column()))),
         F.when(geo_fires(config), _alert(IMPOSSIBLE_GEO, F.lit(1.0))),
-        F.when(velocity_fires(config), _alert(VELOCITY, velocity_risk("position", config.velocity_threshold))),
+        F.when(
+            velocity_fires(config),
+            _alert(VELOCITY, velocity_risk("position", config.velocity_threshold), _velocity_time(config)),
+        ),
     )
     return (
         enriched.select(F.array_compact(candidates).alias("_alerts"))

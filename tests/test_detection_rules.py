@@ -120,3 +120,14 @@ def test_cut_accounts_with_global_blocks(spark, odd):
     key = ["seq", "reason"]
     assert whole.select(*key).exceptAll(cut.select(*key)).count() == 0
     assert cut.select(*key).exceptAll(whole.select(*key)).count() == 0
+
+
+def test_velocity_alerts_can_carry_wall_clock(spark):
+    import dataclasses
+
+    cfg = dataclasses.replace(EDGE, velocity_detected_at="wall_clock")
+    out = detect(enrich(txns(spark, [(1, s) for s in (0, 1, 2)]), cfg), cfg).collect()
+    assert [r.reason for r in out] == ["VELOCITY"]
+    assert out[0].detected_at.year >= 2026 and out[0].detected_at != txns(spark, [(1, 2)]).first().ts
+    with pytest.raises(ValueError):
+        DetectionConfig(velocity_detected_at="later")
