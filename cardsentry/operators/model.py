@@ -44,13 +44,22 @@ def features(enriched: DataFrame) -> DataFrame:
 
 def train(feats: DataFrame, labels: DataFrame):
     """Fit logistic regression; ``labels`` holds the labelled transaction ids."""
+    from pyspark import StorageLevel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
     pos = labels.select("transaction_id").distinct().withColumn("label", F.lit(1.0))
     data = feats.join(pos, "transaction_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data)
-    model = LogisticRegression(maxIter=50, regParam=1e-4, featuresCol="features", labelCol="label").fit(assembled)
+    # The optimiser passes over the data once per iteration; keep the
+    # (narrow) training vectors cached, spilling to disk if needed.
+    training = assembled.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = LogisticRegression(
+            maxIter=15, tol=1e-4, regParam=1e-4, featuresCol="features", labelCol="label"
+        ).fit(training)
+    finally:
+        training.unpersist()
     return model
 
 
