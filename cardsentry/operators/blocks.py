@@ -95,10 +95,10 @@ def rows_of_cut_keys(df: DataFrame, plan: BlockPlan) -> DataFrame:
 def assign_blocks(df: DataFrame, plan: BlockPlan, order: Column) -> DataFrame:
     """Add ``block`` (int) and ``split`` (bool: the key is cut) columns."""
     if plan.kind == "none":
-        return df.withColumn("block", F.lit(0)).withColumn("split", F.lit(False))
+        return df.select("*", F.lit(0).alias("block"), F.lit(False).alias("split"))
     if plan.kind == "global":
         block = F.floor((order - F.lit(plan.origin)) / F.lit(plan.width)).cast("int")
-        return df.withColumn("block", block).withColumn("split", F.lit(True))
+        return df.select("*", block.alias("block"), F.lit(True).alias("split"))
     joined = df.join(F.broadcast(plan.hot), plan.key, "left")
     block = F.when(
         F.col("_blk_width").isNull(), F.lit(0)

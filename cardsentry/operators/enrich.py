@@ -106,16 +106,16 @@ def _block_prefixes(cut: DataFrame) -> DataFrame:
     ).where(F.col("Pn") > 0)
 
 
+_PREFIX_TYPES = {
+    "Pn": "long", "Psum": "double", "Pmean": "double", "Pm2": "double", "Pmax": "timestamp",
+    "Plast": "struct<city:string,country:string,ts:timestamp>",
+}
+
+
 def _with_prefix(local: DataFrame, prefixes: DataFrame | None) -> DataFrame:
     if prefixes is not None:
         return local.join(prefixes, ["account_id", "block"], "left")
-    nulls = {
-        "Pn": "long", "Psum": "double", "Pmean": "double", "Pm2": "double", "Pmax": "timestamp",
-    }
-    out = local
-    for name, typ in nulls.items():
-        out = out.withColumn(name, F.lit(None).cast(typ))
-    return out.withColumn("Plast", F.lit(None).cast("struct<city:string,country:string,ts:timestamp>"))
+    return local.select("*", *[F.lit(None).cast(t).alias(n) for n, t in _PREFIX_TYPES.items()])
 
 
 def _velocity_offsets(cut: DataFrame, prefixes: DataFrame, window_micros: int) -> DataFrame:
@@ -185,33 +185,30 @@ def enrich(
     )
     prev = F.coalesce(F.col("_prev"), F.col("Plast"))
     stream_time = F.greatest(F.col("_lmaxts"), F.col("Pmax"))
+    w_us = config.window_micros
+    ws = window_start_of("ts", w_us)
+    we = F.timestamp_micros(F.unix_micros(ws) + F.lit(w_us))
     state = local.select(
         *TRANSACTION_COLUMNS, "block", "split",
         p_n.alias("prior_count"), p_mean.alias("prior_mean"), p_m2.alias("prior_m2"),
+        stddev_pop(p_n, p_m2).alias("prior_stddev"),
         i_n.alias("txn_count"),
         (F.coalesce(F.col("Psum"), F.lit(0.0)) + F.col("_lsum")).alias("total_amount"),
         i_mean.alias("avg_amount"), i_m2.alias("sum_squared_diff"),
+        stddev_pop(i_n, i_m2).alias("stddev"),
         prev.getField("city").alias("prev_city"),
         prev.getField("country").alias("prev_country"),
         prev.getField("ts").alias("prev_ts"),
         stream_time.alias("stream_time"),
-    )
-    w_us = config.window_micros
-    ws = window_start_of("ts", w_us)
-    state = (
-        state.withColumn("prior_stddev", stddev_pop(F.col("prior_count"), F.col("prior_m2")))
-        .withColumn("stddev", stddev_pop(F.col("txn_count"), F.col("sum_squared_diff")))
-        .withColumn("window_start", ws)
-        .withColumn("window_end", F.timestamp_micros(F.unix_micros(ws) + F.lit(w_us)))
-    )
-    state = state.withColumn(
-        "late", F.coalesce(F.col("stream_time") >= F.col("window_end"), F.lit(False))
+        ws.alias("window_start"),
+        we.alias("window_end"),
+        F.coalesce(stream_time >= we, F.lit(False)).alias("late"),
     )
     wpos = Window.partitionBy("account_id", "block", "window_start").orderBy("seq").rowsBetween(
         _UNB, Window.currentRow
     )
     counted = F.when(~F.col("late"), F.lit(1)).otherwise(F.lit(0))
-    state = state.withColumn("_lpos", F.sum(counted).over(wpos))
+    state = state.select("*", F.sum(counted).over(wpos).alias("_lpos"))
     if cut is not None:
         offsets = _velocity_offsets(cut, prefixes, w_us)
         state = state.join(offsets, ["account_id", "block"], "left")
@@ -219,7 +216,7 @@ def enrich(
     else:
         offset = F.lit(0)
     position = F.when(~F.col("late"), (F.col("_lpos") + offset).cast("long"))
-    return state.withColumn("position", position).select(*ENRICHED_COLUMNS)
+    return state.select(*[position.alias(c) if c == "position" else F.col(c) for c in ENRICHED_COLUMNS])
 
 
 def load_enriched(spark, path: str, config: DetectionConfig = DetectionConfig(), **kw) -> DataFrame:
