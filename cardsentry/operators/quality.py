@@ -77,11 +77,12 @@ def duplicate_transactions(landed: DataFrame) -> DataFrame:
 def hot_accounts(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Accounts holding at least ``min_share`` of all valid rows.
 
-    The total is one scalar computed first; the per-account counts combine
-    map-side, so the hot keys themselves never gather in one task.
+    Per-account counts combine map-side; the total is an uncorrelated scalar
+    subquery over those counts, so the job runs as one query and the hot keys
+    never gather in one task.
     """
-    total = valid.count()
     counts = valid.groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where(F.col("rows") >= F.lit(min_share * total)).select(
-        "account_id", "rows", (F.col("rows") / F.lit(float(max(total, 1)))).alias("share")
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.where(F.col("rows") >= F.lit(min_share) * total).select(
+        "account_id", "rows", (F.col("rows") / total).alias("share")
     )
