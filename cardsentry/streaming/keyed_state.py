@@ -68,6 +68,10 @@ _OUT = T.StructType([
 _INPUT_COLUMNS = [c for c in TRANSACTION_COLUMNS if c != "ts"] + ["ts_us"]
 
 
+def _nullable(values, valid) -> pd.arrays.IntegerArray:
+    return pd.arrays.IntegerArray(np.asarray(values, dtype="int64"), ~np.asarray(valid, dtype=bool))
+
+
 def advance(rows: pd.DataFrame, state: tuple | None, window_us: int):
     """Enrich one account's new rows given its state; return (rows, new state).
 
@@ -75,19 +79,31 @@ def advance(rows: pd.DataFrame, state: tuple | None, window_us: int):
     instead of ``ts``.  Pure function, used by the streaming operator and
     directly testable.
     """
-    rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq")
+    seq_all = rows["seq"].to_numpy(dtype="int64")
+    order = np.argsort(seq_all, kind="stable")
+    seq_sorted = seq_all[order]
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = seq_sorted[1:] != seq_sorted[:-1]
     if state is not None:
         (n0, mean0, m20, total0, last_seq, l_city, l_country, l_ts, max_ts, w_start, w_count) = state
-        rows = rows[rows["seq"] > last_seq]
+        keep &= seq_sorted > last_seq
     else:
         n0, mean0, m20, total0 = 0, 0.0, 0.0, 0.0
         l_city = l_country = l_ts = max_ts = w_start = None
         w_count = 0
-    k = len(rows)
+    idx = order[keep]
+    k = len(idx)
     if k == 0:
         return rows.iloc[0:0], state
-    x = rows["amount"].to_numpy(dtype="float64")
-    ts = rows["ts_us"].to_numpy(dtype="int64")
+
+    def col(name, dtype=None):
+        return rows[name].to_numpy(dtype=dtype)[idx]
+
+    x = col("amount", "float64")
+    ts = col("ts_us", "int64")
+    seq = seq_sorted[keep]
+    cities = col("city")
+    countries = col("country")
     j = np.arange(1, k + 1, dtype="float64")
 
     shift = mean0 if n0 > 0 else x[0]
@@ -104,59 +120,64 @@ def advance(rows: pd.DataFrame, state: tuple | None, window_us: int):
         n, mean, m2 = j, lmean, lm2
     total = total0 + np.cumsum(x)
 
-    prior_count = (n - 1).astype("int64")
-    prior_mean = np.concatenate([[mean0 if n0 > 0 else np.nan], mean[:-1]])
-    prior_m2 = np.concatenate([[m20 if n0 > 0 else np.nan], m2[:-1]])
-
-    cities = rows["city"].tolist()
-    countries = rows["country"].tolist()
-    prev_city = [l_city] + cities[:-1]
-    prev_country = [l_country] + countries[:-1]
-    prev_ts = [l_ts] + ts[:-1].tolist()
+    prior_mean = np.empty(k)
+    prior_m2 = np.empty(k)
+    prior_mean[0] = mean0 if n0 > 0 else np.nan
+    prior_m2[0] = m20 if n0 > 0 else np.nan
+    prior_mean[1:] = mean[:-1]
+    prior_m2[1:] = m2[:-1]
+
+    prev_city = np.empty(k, dtype=object)
+    prev_country = np.empty(k, dtype=object)
+    prev_city[0], prev_country[0] = l_city, l_country
+    prev_city[1:], prev_country[1:] = cities[:-1], countries[:-1]
+    prev_ts = np.empty(k, dtype="int64")
+    prev_ts[0] = l_ts if l_ts is not None else 0
+    prev_ts[1:] = ts[:-1]
+    prev_valid = np.ones(k, dtype=bool)
+    prev_valid[0] = l_ts is not None
 
     run_max = np.maximum.accumulate(ts)
-    before = np.concatenate([[np.iinfo("int64").min], run_max[:-1]])
+    before = np.empty(k, dtype="int64")
+    before[0] = max_ts if max_ts is not None else 0
+    before[1:] = run_max[:-1]
     if max_ts is not None:
         before = np.maximum(before, max_ts)
     has_before = np.ones(k, dtype=bool)
-    if max_ts is None:
-        has_before[0] = False
+    has_before[0] = max_ts is not None
     wstart = ts - np.mod(ts, window_us)
     late = has_before & (before >= wstart + window_us)
 
-    position = np.full(k, -1, dtype="int64")
+    position = np.zeros(k, dtype="int64")
     cur_start, cur_count = w_start, w_count
     counted_idx = np.flatnonzero(~late)
     if len(counted_idx):
         ws_c = wstart[counted_idx]
-        prev_ws = np.concatenate([[cur_start if cur_start is not None else np.iinfo("int64").min], ws_c[:-1]])
+        prev_ws = np.empty(len(ws_c), dtype="int64")
+        prev_ws[0] = cur_start if cur_start is not None else np.iinfo("int64").min
+        prev_ws[1:] = ws_c[:-1]
         new_group = ws_c != prev_ws
         group = np.cumsum(new_group)
-        first_continues = not new_group[0]
         starts = np.flatnonzero(new_group)
-        pos = np.arange(len(ws_c)) + 1
-        base = np.zeros(len(ws_c), dtype="int64")
-        if len(starts):
-            base_per_group = np.concatenate([[0], starts])
-            base = base_per_group[group]
-        pos = pos - base
-        if first_continues:
+        base_per_group = np.concatenate([[0], starts])
+        pos = np.arange(1, len(ws_c) + 1) - base_per_group[group]
+        if not new_group[0]:
             pos = np.where(group == 0, pos + cur_count, pos)
         position[counted_idx] = pos
         cur_start = int(ws_c[-1])
         cur_count = int(pos[-1])
 
     out = pd.DataFrame({
-        "transaction_id": rows["transaction_id"].to_numpy(),
-        "account_id": rows["account_id"].to_numpy(),
+        "transaction_id": col("transaction_id"),
+        "account_id": col("account_id"),
         "amount": x,
-        "currency": rows["currency"].to_numpy(),
-        "merchant": rows["merchant"].to_numpy(),
+        "currency": col("currency"),
+        "merchant": col("merchant"),
         "city": cities,
         "country": countries,
         "ts_us": ts,
-        "seq": rows["seq"].to_numpy(dtype="int64"),
-        "prior_count": prior_count,
+        "seq": seq,
+        "prior_count": (n - 1).astype("int64"),
         "prior_mean": prior_mean,
         "prior_m2": prior_m2,
         "txn_count": n.astype("int64"),
@@ -165,14 +186,14 @@ def advance(rows: pd.DataFrame, state: tuple | None, window_us: int):
         "sum_squared_diff": m2,
         "prev_city": prev_city,
         "prev_country": prev_country,
-        "prev_ts_us": pd.array(prev_ts, dtype="Int64"),
-        "stream_time_us": pd.Series(np.where(has_before, before, 0), dtype="Int64").where(has_before),
+        "prev_ts_us": _nullable(prev_ts, prev_valid),
+        "stream_time_us": _nullable(before, has_before),
         "window_start_us": wstart,
         "late": late,
-        "position": pd.Series(position, dtype="Int64").where(~late),
+        "position": _nullable(position, ~late),
     })
     new_state = (
-        int(n[-1]), float(mean[-1]), float(m2[-1]), float(total[-1]), int(out["seq"].iloc[-1]),
+        int(n[-1]), float(mean[-1]), float(m2[-1]), float(total[-1]), int(seq[-1]),
         cities[-1], countries[-1], int(ts[-1]),
         int(run_max[-1] if max_ts is None else max(max_ts, run_max[-1])),
         cur_start, int(cur_count),
