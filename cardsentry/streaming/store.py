@@ -6,7 +6,11 @@ and a new group starts again from the earliest message.  Each micro-batch
 - quarantines invalid messages,
 - appends the batch's upserts (largest ``seq`` per alert id) to the store's
   update log, and
-- appends the reason counts of the store as it then stands.
+- appends reason-count deltas: +1 for each upserted row's reason, -1 for the
+  reason of the row it replaces.  Replaced rows are found with a semi-join on
+  the batch's ids (broadcast when the count allows), so no batch shuffles or
+  re-aggregates the whole store; counts at any point are the base store's
+  counts plus the deltas so far.
 
 The store is the base table overlaid with the update log: per alert id the
 update with the largest ``seq`` wins over the base row.  Replaying a batch
@@ -31,31 +35,61 @@ from cardsentry.sources.alerts import (
 )
 from cardsentry.streaming.sinks import append, path_exists, read_appended
 
-COUNTS = T.StructType([T.StructField("reason", T.StringType()), T.StructField("count", T.LongType())])
+DELTAS = T.StructType([
+    T.StructField("alert_id", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("delta", T.LongType()),
+])
+BROADCAST_IDS = 1_000_000
 
 
 def group_checkpoint(root: str, group: str) -> str:
     return f"{root}/groups/{group}/checkpoint"
 
 
-def store_view(spark: SparkSession, base_path: str, store_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The alert store: base rows overlaid with upserts (largest ``seq`` wins)."""
-    base = read_alert_store(spark, base_path).withColumn("_rank", F.lit(0)).withColumn(
-        "seq", F.lit(None).cast("long")
-    )
-    if not path_exists(spark, f"{store_dir}/updates"):
+def _overlay(base: DataFrame, ups: DataFrame | None) -> DataFrame:
+    base = base.select(*ALERT_COLUMNS, F.lit(0).alias("_rank"), F.lit(None).cast("long").alias("seq"))
+    if ups is None:
         return base.select(*ALERT_COLUMNS)
-    ups = read_appended(spark, f"{store_dir}/updates", ALERT_WITH_SEQ)
-    if before_batch is not None:
-        ups = ups.where(F.col("batch") < before_batch)
-    ups = ups.drop("batch").withColumn("_rank", F.lit(1))
-    both = base.unionByName(ups)
+    both = base.unionByName(ups.select(*ALERT_COLUMNS, "seq").withColumn("_rank", F.lit(1)))
     order = F.struct(F.col("_rank"), F.coalesce(F.col("seq"), F.lit(0)))
     payload = F.struct(*[c for c in ALERT_COLUMNS if c != "alert_id"])
     best = both.groupBy("alert_id").agg(F.max_by(payload, order).alias("_r"))
     return best.select("alert_id", "_r.*")
 
 
+def _updates(spark: SparkSession, store_dir: str, before_batch: int | None = None) -> DataFrame | None:
+    if not path_exists(spark, f"{store_dir}/updates"):
+        return None
+    ups = read_appended(spark, f"{store_dir}/updates", ALERT_WITH_SEQ)
+    if before_batch is not None:
+        ups = ups.where(F.col("batch") < before_batch)
+    return ups.drop("batch")
+
+
+def store_view(spark: SparkSession, base_path: str, store_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The alert store: base rows overlaid with upserts (largest ``seq`` wins)."""
+    return _overlay(read_alert_store(spark, base_path), _updates(spark, store_dir, before_batch))
+
+
+def _count_deltas(spark: SparkSession, base_path: str, store_dir: str, ups: DataFrame, batch_id: int) -> DataFrame:
+    """+1 per upserted reason, -1 per reason of the row each upsert replaces."""
+    ids = ups.select("alert_id")
+    small = ids.count() <= BROADCAST_IDS
+    keyed = F.broadcast(ids) if small else ids
+
+    def only_ids(df):
+        return df.join(keyed, "alert_id", "left_semi")
+
+    prior = _updates(spark, store_dir, before_batch=batch_id)
+    replaced = _overlay(
+        only_ids(read_alert_store(spark, base_path)), only_ids(prior) if prior is not None else None
+    )
+    return ups.select("alert_id", "reason", F.lit(1).cast("long").alias("delta")).unionByName(
+        replaced.select("alert_id", "reason", F.lit(-1).cast("long").alias("delta"))
+    )
+
+
 def start_store(
     spark: SparkSession, base_path: str, messages: str, root: str, group: str = "alert-store",
     max_files_per_trigger: int | None = None, available_now: bool = True, with_counts: bool = True,
@@ -69,11 +103,11 @@ def start_store(
             F.col("problem").isNotNull()
         )
         append(bad, f"{store_dir}/quarantine", batch_id)
-        ups = latest_per_alert(valid_messages(batch), "seq")
-        append(ups, f"{store_dir}/updates", batch_id)
+        ups = latest_per_alert(valid_messages(batch), "seq").persist()
         if with_counts:
-            view = store_view(spark, base_path, store_dir, before_batch=batch_id + 1)
-            append(reason_counts(view), f"{store_dir}/counts", batch_id)
+            append(_count_deltas(spark, base_path, store_dir, ups, batch_id), f"{store_dir}/count_deltas", batch_id)
+        append(ups, f"{store_dir}/updates", batch_id)
+        ups.unpersist()
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", group_checkpoint(root, group))
@@ -81,11 +115,16 @@ def start_store(
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Reason counts after the last micro-batch."""
-    counts = read_appended(spark, f"{root}/store/counts", COUNTS)
-    last = counts.agg(F.max("batch").alias("batch"))
-    return counts.join(last, "batch").select("reason", "count").distinct()
+def latest_counts(spark: SparkSession, base_path: str, root: str) -> DataFrame:
+    """Reason counts of the store after the last micro-batch.
+
+    The base store's counts plus every batch's deltas; a replayed batch's
+    repeated delta rows are identical and counted once.
+    """
+    base = reason_counts(read_alert_store(spark, base_path)).select("reason", F.col("count").alias("delta"))
+    deltas = read_appended(spark, f"{root}/store/count_deltas", DELTAS).distinct().select("reason", "delta")
+    total = base.unionByName(deltas).groupBy("reason").agg(F.sum("delta").alias("count"))
+    return total.where(F.col("count") > 0).select("reason", F.col("count").cast("long").alias("count"))
 
 
 def start_feed(
