@@ -33,7 +33,6 @@ from cardsentry.functions import window_start as window_start_of
 from cardsentry.operators.blocks import (
     DEFAULT_HOT_KEY_LIMIT,
     DEFAULT_MAX_GROUP_ROWS,
-    BlockPlan,
     assign_blocks,
     plan_blocks,
     rows_of_cut_keys,

@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.config import DetectionConfig
 from cardsentry.operators import alert_queries as aq
@@ -21,16 +20,10 @@ from cardsentry.operators import profiles as prof
 from cardsentry.operators import rules
 from cardsentry.operators import velocity as vel
 from cardsentry.operators.enrich import enrich
-from cardsentry.operators.store import store_messages
 from cardsentry.plans.detection import backfill, read_alert_output, read_profile_output, run_detection
 from cardsentry.plans.ingest import read_valid, run_ingest
 from cardsentry.session import new_run_dir, table
-from cardsentry.sources.alerts import (
-    invalid_messages,
-    read_alert_messages,
-    read_alert_store,
-    valid_messages,
-)
+from cardsentry.sources.alerts import invalid_messages, read_alert_messages, read_alert_store
 from cardsentry.sources.profiles import conformed_profiles, read_profile_records
 from cardsentry.sources.transactions import load_valid_transactions, read_transactions
 

@@ -9,7 +9,6 @@ quarantine go to append-only folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.schemas import TRANSACTION, TRANSACTION_COLUMNS

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators.alert_queries import reason_counts
 from cardsentry.operators.store import latest_per_alert
-from cardsentry.schemas import ALERT, ALERT_COLUMNS, ALERT_MESSAGE, ALERT_WITH_SEQ
+from cardsentry.schemas import ALERT_COLUMNS, ALERT_MESSAGE, ALERT_WITH_SEQ
 from cardsentry.sources.alerts import (
     message_problem,
     read_alert_message_stream,

@@ -1,6 +1,5 @@
 """Fraud model quality, rule evaluation, and the as-of profile lookup."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators.asof import asof_profiles
