@@ -37,7 +37,7 @@ from cardsentry.operators.blocks import (
     plan_blocks,
     rows_of_cut_keys,
 )
-from cardsentry.operators.moments import combine, stddev_pop
+from cardsentry.operators.moments import combine_sql, stddev_pop_sql
 from cardsentry.schemas import TRANSACTION_COLUMNS
 
 ENRICHED_COLUMNS = TRANSACTION_COLUMNS + [
@@ -171,37 +171,32 @@ def enrich(
     prefixes = _block_prefixes(cut) if cut is not None else None
     local = _with_prefix(_local_pass(blocked), prefixes)
 
-    ln = F.col("_ln").cast("long")
-    # Moments of earlier rows: the block prefix followed by earlier rows of this block.
-    p_n, p_mean, p_m2 = combine(
-        F.col("Pn"), F.col("Pmean"), F.col("Pm2"),
-        ln - 1, F.col("_pmean"), F.col("_pvar") * (ln - 1),
+    # Moments of earlier rows (the block prefix, then earlier rows of this
+    # block) and moments including this row, merged pairwise.
+    p_n, p_mean, p_m2 = combine_sql(
+        "Pn", "Pmean", "Pm2", "(_ln - 1)", "_pmean", "(_pvar * (_ln - 1))"
     )
-    # Moments including this row.
-    i_n, i_mean, i_m2 = combine(
-        F.col("Pn"), F.col("Pmean"), F.col("Pm2"),
-        ln, F.col("_lmean"), F.col("_lvar") * ln,
-    )
-    prev = F.coalesce(F.col("_prev"), F.col("Plast"))
-    stream_time = F.greatest(F.col("_lmaxts"), F.col("Pmax"))
+    i_n, i_mean, i_m2 = combine_sql("Pn", "Pmean", "Pm2", "_ln", "_lmean", "(_lvar * _ln)")
     w_us = config.window_micros
-    ws = window_start_of("ts", w_us)
-    we = F.timestamp_micros(F.unix_micros(ws) + F.lit(w_us))
+    ws = f"timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), {w_us}L))"
+    we = f"timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), {w_us}L) + {w_us}L)"
+    stream_time = "greatest(_lmaxts, Pmax)"
+    prev = "coalesce(_prev, Plast)"
     state = local.select(
         *TRANSACTION_COLUMNS, "block", "split",
-        p_n.alias("prior_count"), p_mean.alias("prior_mean"), p_m2.alias("prior_m2"),
-        stddev_pop(p_n, p_m2).alias("prior_stddev"),
-        i_n.alias("txn_count"),
-        (F.coalesce(F.col("Psum"), F.lit(0.0)) + F.col("_lsum")).alias("total_amount"),
-        i_mean.alias("avg_amount"), i_m2.alias("sum_squared_diff"),
-        stddev_pop(i_n, i_m2).alias("stddev"),
-        prev.getField("city").alias("prev_city"),
-        prev.getField("country").alias("prev_country"),
-        prev.getField("ts").alias("prev_ts"),
-        stream_time.alias("stream_time"),
-        ws.alias("window_start"),
-        we.alias("window_end"),
-        F.coalesce(stream_time >= we, F.lit(False)).alias("late"),
+        F.expr(p_n).alias("prior_count"), F.expr(p_mean).alias("prior_mean"), F.expr(p_m2).alias("prior_m2"),
+        F.expr(stddev_pop_sql(p_n, p_m2)).alias("prior_stddev"),
+        F.expr(i_n).alias("txn_count"),
+        F.expr("coalesce(Psum, 0D) + _lsum").alias("total_amount"),
+        F.expr(i_mean).alias("avg_amount"), F.expr(i_m2).alias("sum_squared_diff"),
+        F.expr(stddev_pop_sql(i_n, i_m2)).alias("stddev"),
+        F.expr(f"{prev}.city").alias("prev_city"),
+        F.expr(f"{prev}.country").alias("prev_country"),
+        F.expr(f"{prev}.ts").alias("prev_ts"),
+        F.expr(stream_time).alias("stream_time"),
+        F.expr(ws).alias("window_start"),
+        F.expr(we).alias("window_end"),
+        F.expr(f"coalesce({stream_time} >= {we}, false)").alias("late"),
     )
     wpos = Window.partitionBy("account_id", "block", "window_start").orderBy("seq").rowsBetween(
         _UNB, Window.currentRow

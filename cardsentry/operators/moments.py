@@ -10,29 +10,27 @@ formula of Chan, Golub and LeVeque (1979):
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def combine(n_a: Column, mean_a: Column, m2_a: Column, n_b: Column, mean_b: Column, m2_b: Column):
-    """Moments of range A followed by range B; either may be empty (n 0 or null)."""
-    na = F.coalesce(n_a, F.lit(0)).cast("long")
-    nb = F.coalesce(n_b, F.lit(0)).cast("long")
-    n = na + nb
-    d = mean_b - mean_a
+def combine_sql(n_a: str, mean_a: str, m2_a: str, n_b: str, mean_b: str, m2_b: str) -> tuple[str, str, str]:
+    """Moments of range A followed by range B, as SQL expression strings.
+
+    Either range may be empty (count 0 or null).  One parsed expression per
+    output instead of many ``Column`` objects keeps plan construction cheap
+    on the Python side.
+    """
+    na = f"CAST(coalesce({n_a}, 0) AS BIGINT)"
+    nb = f"CAST(coalesce({n_b}, 0) AS BIGINT)"
+    n = f"({na} + {nb})"
+    d = f"(({mean_b}) - ({mean_a}))"
     mean = (
-        F.when(na == 0, mean_b)
-        .when(nb == 0, mean_a)
-        .otherwise(mean_a + d * nb / n)
+        f"CASE WHEN {n} = 0 THEN NULL WHEN {na} = 0 THEN {mean_b} WHEN {nb} = 0 THEN {mean_a} "
+        f"ELSE ({mean_a}) + {d} * {nb} / {n} END"
     )
     m2 = (
-        F.when(na == 0, m2_b)
-        .when(nb == 0, m2_a)
-        .otherwise(m2_a + m2_b + d * d * na * nb / n)
+        f"CASE WHEN {n} = 0 THEN NULL WHEN {na} = 0 THEN {m2_b} WHEN {nb} = 0 THEN {m2_a} "
+        f"ELSE ({m2_a}) + ({m2_b}) + {d} * {d} * {na} * {nb} / {n} END"
     )
-    return n, F.when(n > 0, mean), F.when(n > 0, m2)
+    return n, mean, m2
 
 
-def stddev_pop(n: Column, m2: Column) -> Column:
-    """Population deviation sqrt(M2 / n); 0 for a single row, null when empty."""
-    return F.when(n > 0, F.sqrt(F.greatest(m2, F.lit(0.0)) / n))
+def stddev_pop_sql(n: str, m2: str) -> str:
+    return f"CASE WHEN {n} > 0 THEN sqrt(greatest({m2}, 0D) / {n}) END"
