@@ -10,6 +10,7 @@ formula of Chan, Golub and LeVeque (1979):
 
 from __future__ import annotations
 
+
 def combine_sql(n_a: str, mean_a: str, m2_a: str, n_b: str, mean_b: str, m2_b: str) -> tuple[str, str, str]:
     """Moments of range A followed by range B, as SQL expression strings.
 
