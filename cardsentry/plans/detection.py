@@ -41,7 +41,15 @@ def run_detection(
     The enriched table feeds two writers, so it is written once to the
     shared folder and read back instead of being recomputed.
     """
-    enriched = materialize(enrich(txns, config, **enrich_options), "enriched")
+    needed = [
+        "transaction_id", "account_id", "amount", "city", "country", "ts", "seq",
+        "prior_count", "prior_mean", "prior_stddev", "prev_city", "prev_country", "prev_ts",
+        "late", "position", "window_start",
+        "txn_count", "total_amount", "avg_amount", "stddev", "sum_squared_diff",
+    ]
+    # Only what the two writers read is written (no merchant text, no
+    # intermediate window columns).
+    enriched = materialize(enrich(txns, config, **enrich_options).select(*needed), "enriched")
     out = DetectionOutput(alerts=f"{out_dir}/alerts", profiles=f"{out_dir}/profiles")
     (
         detect(enriched, config)
