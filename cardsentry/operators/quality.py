@@ -10,7 +10,7 @@ from cardsentry.schemas import TRANSACTION_COLUMNS
 from cardsentry.sources.transactions import is_valid
 
 
-def _checks(pairs: list[tuple[str, Column]]) -> Column:
+def _check_rows(pairs: list[tuple[str, Column]]) -> Column:
     return F.inline(F.array(*[
         F.struct(F.lit(name).alias("check"), value.cast("long").alias("rows")) for name, value in pairs
     ]))
@@ -37,17 +37,17 @@ def quality_report(landed: DataFrame) -> DataFrame:
     names = [f"null_{c}" for c in TRANSACTION_COLUMNS] + [
         "nonfinite_amount", "negative_amount", "bad_country", "bad_currency",
     ]
-    part1 = row_level.select(_checks([(c, F.col(c)) for c in names]))
+    part1 = row_level.select(_check_rows([(c, F.col(c)) for c in names]))
 
     copies = landed.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     part2 = copies.agg(
         F.sum(F.col("_copies") - 1).alias("repeated_row"),
         n(~is_valid()).alias("invalid"),
-    ).select(_checks([("repeated_row", F.col("repeated_row")), ("invalid", F.col("invalid"))]))
+    ).select(_check_rows([("repeated_row", F.col("repeated_row")), ("invalid", F.col("invalid"))]))
 
     resends = copies.groupBy("transaction_id").agg(F.count_distinct("seq").alias("_seqs"))
     part3 = resends.agg(F.sum(F.col("_seqs") - 1).alias("resent")).select(
-        _checks([("resent", F.col("resent"))])
+        _check_rows([("resent", F.col("resent"))])
     )
     out = part1.unionByName(part2).unionByName(part3)
     return out.select("check", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
