@@ -86,11 +86,14 @@ def asof_profiles(
     records: DataFrame,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     hot_key_limit: int = DEFAULT_HOT_KEY_LIMIT,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Each transaction with the profile visible just before its time.
 
     Returns the transaction columns plus ``p_*`` profile fields (null when no
-    record is visible).
+    record is visible).  ``sizing`` (optional) holds ``account_id`` and
+    ``_t`` (event micros) rows to size hot accounts from, such as raw landed
+    keys plus record keys; over-counting is safe.
     """
     rec = F.struct(F.col("seq").alias("rseq"), *[F.col(c) for c in _PROFILE_FIELDS])
     tx = txns.select(
@@ -104,7 +107,8 @@ def asof_profiles(
     )
     # Transactions carry their own columns through the union, so no join back.
     events = tx.unionByName(recs, allowMissingColumns=True)
-    plan = plan_blocks(events, "account_id", F.col("_t"), max_group_rows, hot_key_limit)
+    sizing = events if sizing is None else sizing
+    plan = plan_blocks(sizing, "account_id", F.col("_t"), max_group_rows, hot_key_limit)
     blocked = assign_blocks(events, plan, F.col("_t"))
     wb = Window.partitionBy("account_id", "block").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsentry.config import DetectionConfig
 from cardsentry.operators import alert_queries as aq
@@ -280,7 +281,12 @@ def asof_profile_alerts(spark, tables_dir):
     """Amount and geo rules against the changelog profile as of each transaction."""
     from cardsentry.operators.asof import asof_alerts
 
-    return asof_alerts(_valid(spark, tables_dir), read_profile_records(spark, tables_dir), DEFAULTS)
+    records = read_profile_records(spark, tables_dir)
+    landed = read_transactions(spark, table(tables_dir, "card_txns"))
+    sizing = landed.select("account_id", F.unix_micros("ts").alias("_t")).unionByName(
+        records.select("account_id", F.unix_micros("last_updated").alias("_t"))
+    )
+    return asof_alerts(_valid(spark, tables_dir), records, DEFAULTS, sizing=sizing)
 
 
 # ------------------------------------------------------------ layouts and I/O
