@@ -13,12 +13,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder."""
+    """The cluster's shared checkpoint folder.
+
+    Without a setting it is a folder on Hadoop's default file system, which all
+    machines of a cluster share, and which is the local disk on one machine.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context = spark.sparkContext
+        files = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+        base = files.makeQualified(context._jvm.org.apache.hadoop.fs.Path("/tmp/checkpoints")).toString()
+        if base.startswith("file:") and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return base.rstrip("/")
 
 
