@@ -13,9 +13,8 @@ def map_text(
     text: str,
     schema: str,
     make: Callable[[], Callable[[list[bytes | None]], list]],
-    keep_text: bool = False,
 ) -> DataFrame:
-    """Add columns computed from the whole texts of ``df``, one Arrow batch at a time.
+    """Replace column ``text`` by columns computed from the whole texts of ``df``, one Arrow batch at a time.
 
     ``make`` runs once per task and returns a function from a batch of UTF-8
     texts to one list (or Arrow array) per field of ``schema``.  Incoming
@@ -23,7 +22,7 @@ def map_text(
     """
     fields = T.StructType.fromDDL(schema)
     new = {f.name.lower() for f in fields}
-    kept = [c for c in df.columns if c.lower() not in new and (keep_text or c != text)]
+    kept = [c for c in df.columns if c.lower() not in new and c != text]
     out = T.StructType([df.schema[c] for c in kept] + fields.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -120,7 +120,6 @@ def fit_lines(lines: Lines, label: np.ndarray, rounds: int = 200, penalty: float
     follows[np.cumsum(lines.per_document) - lines.per_document] = False
     seen = np.zeros((2, 2))
     np.add.at(seen, (truth[np.flatnonzero(follows) - 1].astype(int), truth[follows].astype(int)), 1)
-    # Both labels weigh the same, and so does every document, whatever its number of lines.
     x, theta = lines.features.astype(np.float64), np.zeros(FEATURES + 4)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for k in range(1, rounds + 1):
@@ -159,8 +158,12 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 4_000) ->
     return fit_lines(lines, np.array([r.label for r in rows]))
 
 
-def score(documents: DataFrame, field: LineField, text: str = "text", keep_text: bool = False) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from a half on) to every document."""
+def score(documents: DataFrame, field: LineField, text: str = "text") -> DataFrame:
+    """Every document's ``score`` (0 to 1, higher is better) and ``predicted`` (1 from a half on).
+
+    Null and empty texts are one empty line.  Other columns pass through,
+    except those named like the results.
+    """
 
     def make():
         def judge(texts):
@@ -170,4 +173,4 @@ def score(documents: DataFrame, field: LineField, text: str = "text", keep_text:
 
         return judge
 
-    return map_text(documents, text, "score double, predicted int", make, keep_text)
+    return map_text(documents, text, "score double, predicted int", make)

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardsentry.llm import language, quality, simhash, tokens
-from cardsentry.session import table
+from cardsentry.llm import backoff, contamination, language, lines, neighbours, packing, quality, simhash, tokens, warc
+from cardsentry.session import new_run_dir, table
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -50,3 +50,41 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of every document, and whether they exceed a context of 2,048."""
     documents = spark.read.parquet(table(tables_dir, "documents")).select("doc_id", "text")
     return tokens.count_tokens(documents, tokenizer_file(), limit=2048)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 4,096 tokens."""
+    return packing.pack(spark.read.parquet(table(tables_dir, "documents")), tokenizer_file(), capacity=4096, end_id=1)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    embeddings = spark.read.parquet(table(tables_dir, "embeddings"))
+    return neighbours.nearest(embeddings, embeddings.filter("vec_id % 50 = 0"), k=5)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page after a round trip through web archives, equal payloads stored once."""
+    pages, path = spark.read.parquet(table(tables_dir, "pages")), new_run_dir(spark, "archives")
+    name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    warc.write_archives(pages.select(name.alias("name"), F.col("page_id").alias("order"), "url", "html"), path, segment_bytes=1 << 14)
+    number = lambda c: F.expr(f"try_cast(substring({c}, 10) as long)")
+    return warc.read_payloads(spark, path).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "complete"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words of every document lie in ten-word windows of the benchmark's items."""
+    documents, items = (spark.read.parquet(table(tables_dir, t)) for t in ("documents", "benchmark"))
+    return contamination.contamination(documents, items, window_words=10)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that nearly repeats another document's or an earlier one, with the line that is kept."""
+    return lines.duplicate_lines(spark.read.parquet(table(tables_dir, "documents")))
+
+
+def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the word pairs of all other documents predict each document."""
+    return backoff.backoff_scores(spark.read.parquet(table(tables_dir, "documents")), order=2)
