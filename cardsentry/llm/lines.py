@@ -157,7 +157,9 @@ def duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     lines = _written(source.withColumn("h", F.xxhash64("text")).withColumn("g", F.xxhash64("text", F.lit(1))), "lines")
 
     # Copies first: 128 bits of hash tell them, and they need no comparison.
+    # The first of each is written out, so that the join can split a line with very many copies.
     firsts = lines.groupBy("h", "g").agg(F.min("line").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    firsts = _written(firsts, "firsts")
     copies = _written(lines.select("line", "h", "g").join(firsts, ["h", "g"]).filter("line <> first").select("line", "first"), "copies")
     pairs = candidate_pairs(lines, lines.count()).distinct()
     for side in ("a", "b"):
