@@ -25,7 +25,7 @@ from cardsentry.llm.batches import by_bytes
 from cardsentry.llm.contamination import Words
 from cardsentry.session import materialize
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 PART_ENTRIES = 4_000_000
 BACKOFF = 0.4
 
@@ -50,16 +50,18 @@ def _parts(distinct: np.ndarray, parts: int) -> np.ndarray:
 def _totals(batches: DataFrame, parts: int, order: int) -> DataFrame:
     """Corpus counts for every batch: ``batch, part, totals``, in the order of the batch's distinct n-grams."""
 
-    def ask(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            for row in frame.itertuples():
-                grams = Grams(row.texts, order)
+    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for several in rows:
+            for number, texts in zip(several.column("batch").to_pylist(), several.column("texts"), strict=True):
+                grams = Grams(texts.as_py(), order)
                 counts = np.bincount(grams.index, minlength=len(grams.distinct)).astype("<u4")
                 # Within a partition 40 bits tell its few million n-grams apart.
                 keys = grams.distinct.view(np.uint8).reshape(-1, 8)[:, :5]
                 cuts = _parts(grams.distinct, parts)
-                found = [(row.batch, p, keys[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield pd.DataFrame(found, columns=["batch", "part", "keys", "counts"])
+                found = [(number, p, keys[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                columns = [pa.array(list(x), t) for x, t in zip(zip(*found, strict=True), (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=False)]
+                if found:
+                    yield pa.RecordBatch.from_arrays(columns, ["batch", "part", "keys", "counts"])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         packed = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, 5)
@@ -70,7 +72,7 @@ def _totals(batches: DataFrame, parts: int, order: int) -> DataFrame:
         cuts = np.cumsum(rows["counts"].str.len().to_numpy() // 4)[:-1]
         return rows[["batch", "part"]].assign(totals=[x.tobytes() for x in np.split(totals, cuts)])
 
-    asked = batches.select("batch", "texts").mapInPandas(ask, "batch long, part int, keys binary, counts binary")
+    asked = batches.select("batch", "texts").mapInArrow(ask, "batch long, part int, keys binary, counts binary")
     return asked.groupBy("part").applyInPandas(count, "batch long, part int, totals binary")
 
 
