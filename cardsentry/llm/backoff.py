@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from cardsentry.llm.batches import by_bytes
+from cardsentry.llm.batches import by_bytes, write_text
 from cardsentry.llm.contamination import Words
-from cardsentry.session import materialize
 
 BATCH_BYTES = 4 << 20
 PART_ENTRIES = 4_000_000
@@ -119,7 +118,7 @@ def backoff_scores(documents: DataFrame, order: int = 3, id: str = "doc_id", tex
                 number += 1
 
     source = documents.select(F.col(id).alias("id"), F.col(text).cast("string").cast("binary").alias("text"))
-    batches = materialize(source.mapInArrow(gather, f"batch long, words long, ids array<{kind}>, texts array<binary>"), "batches")
+    batches = write_text(source.mapInArrow(gather, f"batch long, words long, ids array<{kind}>, texts array<binary>"), "batches")
     corpus_words = batches.agg(F.sum("words")).first()[0] or 0
     parts = max(1, corpus_words * order // PART_ENTRIES)
     totals = _totals(batches, parts, order)

@@ -7,6 +7,15 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from cardsentry.session import new_run_dir
+
+
+def write_text(df: DataFrame, job: str) -> DataFrame:
+    """Write a table that holds texts under a fresh shared folder, closely packed, and read it back."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def map_text(
     df: DataFrame,

@@ -19,9 +19,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from cardsentry.llm.batches import by_bytes
+from cardsentry.llm.batches import by_bytes, write_text
 from cardsentry.llm.components import components
-from cardsentry.session import new_run_dir
 
 SHINGLE = 7
 BANDS, ROWS = 12, 4
@@ -138,12 +137,6 @@ def similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     return pairs.mapInPandas(check, "a long, b long")
 
 
-def _written(df: DataFrame, job: str) -> DataFrame:
-    path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY, min_chars: int = MIN_CHARS, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines that repeat another line: ``id, line, kept_id, kept_line``.
 
@@ -154,21 +147,21 @@ def duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     """
     source = documents.filter(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
     source = source.filter(F.length("text") >= max(min_chars, SHINGLE)).withColumn("line", F.monotonically_increasing_id())
-    lines = _written(source.withColumn("h", F.xxhash64("text")).withColumn("g", F.xxhash64("text", F.lit(1))), "lines")
+    lines = write_text(source.withColumn("h", F.xxhash64("text")).withColumn("g", F.xxhash64("text", F.lit(1))), "lines")
 
     # Copies first: 128 bits of hash tell them, and they need no comparison.
     # The first of each is written out, so that the join can split a line with very many copies.
     firsts = lines.groupBy("h", "g").agg(F.min("line").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    firsts = _written(firsts, "firsts")
-    copies = _written(lines.select("line", "h", "g").join(firsts, ["h", "g"]).filter("line <> first").select("line", "first"), "copies")
+    firsts = write_text(firsts, "firsts")
+    copies = write_text(lines.select("line", "h", "g").join(firsts, ["h", "g"]).filter("line <> first").select("line", "first"), "copies")
     pairs = candidate_pairs(lines, lines.count()).distinct()
     for side in ("a", "b"):
         own = copies.withColumnRenamed("line", side)
         pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-    pairs = _written(pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    pairs = write_text(pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
 
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = _written(lines.select("line", "text").join(wanted, "line", "left_semi"), "texts")
+    texts = write_text(lines.select("line", "text").join(wanted, "line", "left_semi"), "texts")
     compared = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
     compared = compared.join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
     near = components(similar(compared, min_similarity))
