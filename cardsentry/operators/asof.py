@@ -75,9 +75,9 @@ def _prefixed(profiles: DataFrame) -> DataFrame:
     return profiles.select("account_id", *[F.col(c).alias(f"p_{c}") for c in _PROFILE_FIELDS])
 
 
-def snapshot_alerts(txns: DataFrame, snapshot: DataFrame, config: DetectionConfig = DetectionConfig(), **join_options) -> DataFrame:
+def snapshot_alerts(txns: DataFrame, snapshot: DataFrame, config: DetectionConfig = DetectionConfig()) -> DataFrame:
     """Alerts against a fixed profile snapshot (one row per account)."""
-    joined = join_one_per_key(txns, _prefixed(snapshot), "account_id", "inner", **join_options)
+    joined = join_one_per_key(txns, _prefixed(snapshot), "account_id", "inner")
     return judge_against_profile(joined, config)
 
 

@@ -5,7 +5,8 @@ time) are naturally a window partitioned by the key.  A single account can
 hold a large share of all rows, and a window puts every row of a key into one
 task.  Instead, rows are keyed by ``(key, block)`` where ``block`` cuts a hot
 key's rows into consecutive ranges of the order column, each holding about
-``max_group_rows`` rows.  Callers compute per-block results with windows and
+``max_group_rows`` rows: the bounds are approximate quantiles, so a burst or a
+single far value does not leave most rows in one block.  Callers compute per-block results with windows and
 carry state across blocks with small per-block summary tables.
 
 Hot keys are found with one aggregate over the key and order columns (map-side
@@ -31,7 +32,7 @@ class BlockPlan:
     """How rows are cut into blocks.
 
     kind: ``none`` (every key is one block), ``keys`` (listed hot keys are cut,
-    each with its own origin and width) or ``global`` (every key is cut by one
+    each at its own quantiles) or ``global`` (every key is cut by one
     origin and width).
     """
 
@@ -58,7 +59,7 @@ def plan_blocks(
     stats = (
         df.select(F.col(key).alias("_k"), order.alias("_o"))
         .groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_o").alias("lo"), F.max("_o").alias("hi"))
+        .agg(F.count("_o").alias("n"))
         .where(F.col("n") > max_group_rows)
     )
     hot_rows = stats.limit(hot_key_limit + 1).collect()
@@ -66,12 +67,21 @@ def plan_blocks(
         return BlockPlan("none", key)
     spark = df.sparkSession
     if len(hot_rows) <= hot_key_limit:
+        blocks = {r["_k"]: math.ceil(r["n"] / max_group_rows) for r in hot_rows}
+        most = max(blocks.values())
+        steps = F.array(*[F.lit(i / most) for i in range(1, most)])
+        quantiles = (
+            df.where(F.col(key).isin(list(blocks)))
+            .groupBy(F.col(key).alias("_k"))
+            .agg(F.percentile_approx(order, steps, F.lit(max(10_000, 20 * most))).alias("at"))
+            .collect()
+        )
         records = []
-        for r in hot_rows:
-            blocks = math.ceil(r["n"] / max_group_rows)
-            width = max(1, math.ceil((r["hi"] - r["lo"] + 1) / blocks))
-            records.append((r["_k"], int(r["lo"]), int(width)))
-        hot = spark.createDataFrame(records, f"{key} string, _blk_lo long, _blk_width long")
+        for r in quantiles:
+            own = blocks[r["_k"]]
+            bounds = {int(r["at"][round(i * most / own) - 1]) for i in range(1, own)}
+            records.append((r["_k"], sorted(bounds)))
+        hot = spark.createDataFrame(records, f"{key} string, _blk_bounds array<long>")
         return BlockPlan("keys", key, hot=hot, hot_keys=tuple(r[0] for r in records))
     total = df.select(order.alias("_o")).agg(
         F.count(F.lit(1)).alias("n"), F.min("_o").alias("lo"), F.max("_o").alias("hi")
@@ -100,11 +110,10 @@ def assign_blocks(df: DataFrame, plan: BlockPlan, order: Column) -> DataFrame:
         block = F.floor((order - F.lit(plan.origin)) / F.lit(plan.width)).cast("int")
         return df.select("*", block.alias("block"), F.lit(True).alias("split"))
     joined = df.join(F.broadcast(plan.hot), plan.key, "left")
-    block = F.when(
-        F.col("_blk_width").isNull(), F.lit(0)
-    ).otherwise(F.floor((order - F.col("_blk_lo")) / F.col("_blk_width")).cast("int"))
+    passed = F.size(F.filter("_blk_bounds", lambda bound: bound < order))
+    block = F.when(F.col("_blk_bounds").isNull(), F.lit(0)).otherwise(passed)
     return (
         joined.withColumn("block", block.cast("int"))
-        .withColumn("split", F.col("_blk_width").isNotNull())
-        .drop("_blk_lo", "_blk_width")
+        .withColumn("split", F.col("_blk_bounds").isNotNull())
+        .drop("_blk_bounds")
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY
+from cardsentry.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY, DetectionConfig
+from cardsentry.operators.rules import geo_fires
 
 
 def account_alert_rates(valid: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -31,16 +32,15 @@ def account_alert_rates(valid: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def geo_corridors(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
+def geo_corridors(enriched: DataFrame, config: DetectionConfig = DetectionConfig()) -> DataFrame:
     """Country changes behind IMPOSSIBLE_GEO alerts: (from, to) with counts.
 
     Which border pairs keep firing shows where the travel limit is too tight.
     """
-    geo = alerts.where(F.col("reason") == IMPOSSIBLE_GEO).select("seq")
-    moves = enriched.select("seq", "account_id", F.col("prev_country").alias("from_country"),
-                            F.col("country").alias("to_country"))
-    j = moves.join(geo, "seq")
-    return j.groupBy("from_country", "to_country").agg(
+    moves = enriched.where(geo_fires(config)).select(
+        "account_id", F.col("prev_country").alias("from_country"), F.col("country").alias("to_country")
+    )
+    return moves.groupBy("from_country", "to_country").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count_distinct("account_id").alias("accounts"),
     )

@@ -1,36 +1,21 @@
 """Joining transactions to one-row-per-account tables without hot tasks.
 
 A transaction table is skewed by account; a table with one row per account
-(profiles, last-seen locations) is not.  The small side is broadcast when a
-count shows it is small enough.  Otherwise both sides are salted: each big
-row gets a salt from a hash of its ``seq``, each small row is repeated once
-per salt, and the join runs on ``(key, salt)``, spreading a hot account over
-``salts`` tasks.
+(profiles, last-seen locations) is not.  The account table is written out
+first.  Spark then knows its real size and broadcasts it if it is small.
+Otherwise both sides are shuffled for the join alone, and adaptive execution
+splits the partitions of hot accounts, repeating only those accounts' rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
-DEFAULT_SALTS = 32
+from cardsentry.session import materialize
 
 
-def join_one_per_key(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    salt_of: str = "seq",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
+def join_one_per_key(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``big`` joined to ``small`` (at most one row per ``key``) on ``key``."""
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep the one-row-per-key guarantee")
-    if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return big.join(F.broadcast(small), key, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_of)), F.lit(salts)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    return big.join(materialize(small, "per-key"), key, how)

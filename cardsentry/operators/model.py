@@ -10,34 +10,35 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = [
-    "log_amount", "abs_z", "has_history", "country_changed", "fast_country_change",
+    "log_amount", "log_z", "has_history", "country_changed", "fast_country_change",
     "new_country", "log_prior_count",
 ]
 
 
 def features(enriched: DataFrame) -> DataFrame:
     """Model inputs per transaction; ``new_country`` means no earlier arrival
-    of the account (within its block) came from this country."""
-    seen = F.count(F.lit(1)).over(
-        Window.partitionBy("account_id", "block", "country").orderBy("seq").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-    )
+    of the account came from this country.
+
+    An account's first arrival from each country is found with a combined
+    aggregate and joined back on ``seq``, which is unique, so the whole history
+    of an account counts, however many rows it has."""
+    first = enriched.groupBy("account_id", "country").agg(F.min("seq").alias("seq"))
+    enriched = enriched.join(first.select("seq", F.lit(True).alias("_first")), "seq", "left")
     gap_us = F.unix_micros("ts") - F.unix_micros("prev_ts")
     changed = F.coalesce(F.col("prev_country") != F.col("country"), F.lit(False))
     z = F.when(F.col("prior_stddev") > 0, (F.col("amount") - F.col("prior_mean")) / F.col("prior_stddev"))
     return enriched.select(
         "transaction_id", "account_id", "seq",
         F.log1p(F.abs("amount")).alias("log_amount"),
-        F.least(F.coalesce(F.abs(z), F.lit(0.0)), F.lit(50.0)).alias("abs_z"),
+        F.log1p(F.coalesce(F.abs(z), F.lit(0.0))).alias("log_z"),
         (F.col("prior_count") > 0).cast("double").alias("has_history"),
         changed.cast("double").alias("country_changed"),
         (changed & (gap_us < F.lit(3_600_000_000))).cast("double").alias("fast_country_change"),
-        ((seen == 0) & (F.col("prior_count") > 0)).cast("double").alias("new_country"),
+        (F.col("_first").isNotNull() & (F.col("prior_count") > 0)).cast("double").alias("new_country"),
         F.log1p(F.coalesce(F.col("prior_count"), F.lit(0))).alias("log_prior_count"),
     )
 

@@ -58,8 +58,8 @@ def synthetic_transactions(spark, rows: int, accounts: int = 10, seed: int = 1,
     A uniform account, a fixed home city per account, an amount in [50, 500),
     one of five merchants, USD, one transaction every 100 ms in ``seq`` order.
     """
-    homes = [("New York", "US"), ("Los Angeles", "US"), ("Miami", "US"), ("Toronto", "CA"), ("Mexico City", "MX")]
-    merchants = ["Amazon", "Walmart", "Starbucks", "Shell", "Apple Store"]
+    homes = [(f"Town {i}", country) for i, country in enumerate(["US", "CA", "US", "MX", "US"], 1)]
+    merchants = [f"Shop {i}" for i in range(1, 6)]
     base = spark.range(rows).withColumnRenamed("id", "seq")
     acct = (F.floor(uniform(seed, "account") * F.lit(accounts)) + 1).cast("long")
     home_arr = F.array(*[F.struct(F.lit(c).alias("city"), F.lit(k).alias("country")) for c, k in homes])

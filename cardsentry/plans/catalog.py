@@ -21,8 +21,9 @@ from cardsentry.operators import profiles as prof
 from cardsentry.operators import rules
 from cardsentry.operators import velocity as vel
 from cardsentry.operators.enrich import enrich
-from cardsentry.plans.detection import backfill, read_alert_output, read_profile_output, run_detection
+from cardsentry.plans.detection import backfill, read_alert_output, run_detection
 from cardsentry.plans.ingest import read_valid, run_ingest
+from cardsentry.schemas import PROFILE
 from cardsentry.session import new_run_dir, table
 from cardsentry.sources.alerts import invalid_messages, read_alert_messages, read_alert_store
 from cardsentry.sources.profiles import conformed_profiles, read_profile_records
@@ -68,9 +69,9 @@ def prior_locations(spark, tables_dir):
 
 def running_profiles(spark, tables_dir):
     """Profile after every transaction, published to the profile changelog."""
-    out = run_detection(_valid(spark, tables_dir), new_run_dir(spark, "detect"), DEFAULTS,
-                        sizing=_landed_keys(spark, tables_dir))
-    return read_profile_output(spark, out)
+    path = f"{new_run_dir(spark, 'profiles')}/profiles"
+    prof.running_profiles(_enriched(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(PROFILE).parquet(path)
 
 
 def account_profiles(spark, tables_dir):
@@ -319,10 +320,11 @@ def alerts_to_json(spark, tables_dir):
 
 
 def alerts_from_json(spark, tables_dir):
-    from cardsentry.sources.jsonio import alerts_from_json as from_json
+    """Typed alerts from JSON payloads; payloads that do not parse are written to ``rejects``."""
     from cardsentry.sources.jsonio import alerts_to_json as to_json
+    from cardsentry.sources.jsonio import import_alerts
 
-    return from_json(to_json(_store(spark, tables_dir)))
+    return import_alerts(to_json(_store(spark, tables_dir)), f"{new_run_dir(spark, 'import')}/rejects")
 
 
 # ------------------------------------------------------- labels and models
@@ -388,4 +390,4 @@ def geo_alert_corridors(spark, tables_dir):
     from cardsentry.operators.detection_views import geo_corridors
 
     enriched = _enriched(spark, tables_dir)
-    return geo_corridors(enriched, rules.geo_alerts(enriched, DEFAULTS))
+    return geo_corridors(enriched, DEFAULTS)

@@ -59,9 +59,8 @@ def run_detection(
         .parquet(out.alerts)
     )
     (
+        # The enriched table is already grouped by account and ordered by seq.
         running_profiles(enriched)
-        .repartitionByRange("account_id", "seq")
-        .sortWithinPartitions("account_id", "seq")
         .write.mode("errorifexists")
         .parquet(out.profiles)
     )

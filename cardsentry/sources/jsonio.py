@@ -42,11 +42,13 @@ def alerts_to_json(alerts: DataFrame) -> DataFrame:
 
 def _parsed(payloads: DataFrame, column: str) -> DataFrame:
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    return payloads.select(F.col(column).alias("_payload"), F.from_json(column, PAYLOAD, opts).alias("_j"))
+    parsed = payloads.select(F.col(column).alias("_payload"), F.from_json(column, PAYLOAD, opts).alias("_j"))
+    return parsed.withColumn("_at", F.try_to_timestamp(F.col("_j.detectedAt"), F.lit(_ISO)))
 
 
 def _rejected_condition():
-    return F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
+    bad_time = F.col("_j.detectedAt").isNotNull() & F.col("_at").isNull()
+    return F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | bad_time
 
 
 def alerts_from_json(payloads: DataFrame, column: str = "payload") -> DataFrame:
@@ -58,10 +60,16 @@ def alerts_from_json(payloads: DataFrame, column: str = "payload") -> DataFrame:
         F.col("_j.accountId").alias("account_id"),
         F.col("_j.reason").alias("reason"),
         F.col("_j.riskScore").alias("risk_score"),
-        F.to_timestamp(F.col("_j.detectedAt"), _ISO).alias("detected_at"),
+        F.col("_at").alias("detected_at"),
     ).select(*ALERT_COLUMNS)
 
 
 def rejected_payloads(payloads: DataFrame, column: str = "payload") -> DataFrame:
-    """Payloads that are not a JSON object of the alert shape."""
+    """Payloads that are not a JSON object of the alert shape, or whose time does not parse."""
     return _parsed(payloads, column).where(_rejected_condition()).select(F.col("_payload").alias(column))
+
+
+def import_alerts(payloads: DataFrame, rejects: str, column: str = "payload") -> DataFrame:
+    """Typed alerts from JSON payloads, after writing those that do not parse to a new folder ``rejects``."""
+    rejected_payloads(payloads, column).write.mode("errorifexists").parquet(rejects)
+    return alerts_from_json(payloads, column)

@@ -44,13 +44,18 @@ def test_salted_join_equals_broadcast_join(spark, sf001):
     valid = load_valid_transactions(spark, f"{sf001}/card_txns.parquet")
     snap = latest_profiles(read_profile_records(spark, sf001))
     plain = snapshot_alerts(valid, snap)
-    salted = snapshot_alerts(valid, snap, broadcast_rows=0, salts=7)
-    assert plain.count() > 0
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+    assert "SinglePartition" not in plain._jdf.queryExecution().toString()
+    expected = plain.collect()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert expected and sorted(expected) == sorted(snapshot_alerts(valid, snap).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-def test_salted_left_join_keeps_unmatched_rows(spark):
+def test_left_join_keeps_unmatched_rows(spark):
     big = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, seq long")
     small = spark.createDataFrame([("a", 10)], "k string, v int")
-    out = join_one_per_key(big, small, "k", "left", broadcast_rows=0, salts=4)
+    out = join_one_per_key(big, small, "k", "left")
     assert sorted((r.seq, r.v) for r in out.collect()) == [(1, 10), (2, 10), (3, None)]
