@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from cardsentry.session import new_run_dir
 
@@ -71,3 +71,17 @@ def pieces(text: bytes, size: int) -> Iterator[bytes]:
         yield text[start : end + 1]
         start = end + 1
     yield text[start:]
+
+
+def hashed_sample(rows: DataFrame, by: str, limit: int, id: str = "id") -> DataFrame:
+    """At most ``limit`` rows of each value of ``by``, picked by a hash of their id.
+
+    ``by`` has few values.  A threshold on the hash leaves about twice the
+    wanted rows before they are ranked, however large the table is.
+    """
+    span = 1 << 30
+    counts = rows.groupBy(by).agg(F.count("*").alias("_n"))
+    near = rows.join(F.broadcast(counts), by).withColumn("_place", F.pmod(F.xxhash64(id), F.lit(span)))
+    near = near.filter(F.col("_place") * F.col("_n") < 2.0 * limit * span)
+    rank = F.row_number().over(Window.partitionBy(by).orderBy("_place", id))
+    return near.withColumn("_rank", rank).filter(F.col("_rank") <= limit).select(*rows.columns)

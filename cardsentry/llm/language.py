@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cardsentry.llm.batches import map_text
+from cardsentry.llm.batches import hashed_sample, map_text
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
@@ -68,8 +68,7 @@ def fit_profiles(labelled: DataFrame, max_documents: int = 5_000, size: int = PR
     picked by a hash of their id; every language takes part.
     """
     labelled = labelled.filter("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = labelled.select("id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_documents)
+    picked = hashed_sample(labelled.select("id", "lang"), "lang", max_documents)
     texts = labelled.select("id", "text").join(F.broadcast(picked), "id").select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

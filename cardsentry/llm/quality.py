@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from cardsentry.llm.batches import by_bytes, map_text
+from cardsentry.llm.batches import by_bytes, hashed_sample, map_text
 
 OWN = 9
 FEATURES = 3 * OWN + 3
@@ -137,10 +137,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 4_000) ->
     Of each label at most half of ``max_documents`` are used, picked by a hash
     of their id.  Without labelled documents every line is as likely good as bad.
     """
-    order = F.xxhash64("id")
     labels = labels.filter("id is not null and label in (0, 1)").select("id", F.col("label").cast("int").alias("label"))
-    halves = [labels.filter(F.col("label") == k).orderBy(order, "id").limit(max_documents // 2) for k in (0, 1)]
-    picked = F.broadcast(halves[0].unionAll(halves[1]))
+    picked = F.broadcast(hashed_sample(labels, "label", max_documents // 2))
 
     def make():
         def describe(texts):
