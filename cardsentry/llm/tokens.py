@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from cardsentry.llm.batches import by_bytes, map_text, pieces
 
 BATCH_BYTES = 2 << 20
-MAX_WORDS = 1_000_000
+MAX_WORDS = 600_000
 TAILS = b".,;:!?"
 
 _loaded: dict[tuple, "Encoder"] = {}
