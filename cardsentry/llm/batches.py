@@ -22,17 +22,20 @@ def map_text(
     text: str,
     schema: str,
     make: Callable[[], Callable[[list[bytes | None]], list]],
+    keep_text: bool = False,
 ) -> DataFrame:
     """Replace column ``text`` by columns computed from the whole texts of ``df``, one Arrow batch at a time.
 
     ``make`` runs once per task and returns a function from a batch of UTF-8
     texts to one list (or Arrow array) per field of ``schema``.  Incoming
-    columns whose names clash with those fields are replaced.
+    columns whose names clash with those fields are replaced.  With
+    ``keep_text`` the texts come back as the last column, ``_text``.
     """
     fields = T.StructType.fromDDL(schema)
     new = {f.name.lower() for f in fields}
     kept = [c for c in df.columns if c.lower() not in new and c != text]
-    out = T.StructType([df.schema[c] for c in kept] + fields.fields)
+    texts = ["_text"] * keep_text
+    out = T.StructType([df.schema[c] for c in kept] + fields.fields + [T.StructField(c, T.StringType()) for c in texts])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
@@ -42,7 +45,7 @@ def map_text(
         for batch in batches:
             made = work(batch.column("_text").cast(pa.binary()).to_pylist())
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + arrays, names=out.names)
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + arrays + [batch.column(c) for c in texts], names=out.names)
 
     source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("_text"))
     return source.mapInArrow(run, out)

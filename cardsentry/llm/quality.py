@@ -156,11 +156,11 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 4_000) ->
     return fit_lines(lines, np.array([r.label for r in rows]))
 
 
-def score(documents: DataFrame, field: LineField, text: str = "text") -> DataFrame:
+def score(documents: DataFrame, field: LineField, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Every document's ``score`` (0 to 1, higher is better) and ``predicted`` (1 from a half on).
 
     Null and empty texts are one empty line.  Other columns pass through,
-    except those named like the results.
+    except those named like the results; ``keep_text`` adds the texts as ``_text``.
     """
 
     def make():
@@ -171,4 +171,4 @@ def score(documents: DataFrame, field: LineField, text: str = "text") -> DataFra
 
         return judge
 
-    return map_text(documents, text, "score double, predicted int", make)
+    return map_text(documents, text, "score double, predicted int", make, keep_text)

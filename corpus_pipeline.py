@@ -20,8 +20,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     documents everything stays.
     """
     field = quality_field(spark, tables_dir, docs, F.lit(True))
-    judged = quality.score(docs.select(F.struct(*docs.columns).alias("_document"), "text"), field)
-    return judged.filter("predicted = 1").select("_document.*")
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_document")
+    judged = quality.score(docs.select(rest, "text"), field, keep_text=True).filter("predicted = 1")
+    return judged.select("_document.*", F.col("_text").alias("text")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
