@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from cardsentry.llm.batches import map_text
-from cardsentry.llm.tokens import token_ids
+from cardsentry.llm.tokens import Encoder, token_ids
 from cardsentry.session import materialize
 
 GROUP_ROWS = 50_000
@@ -130,7 +130,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
         return [{"start": start, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)} for start, part in parts]
 
     def make():
-        return lambda texts: [[cut(ids + end) for ids in token_ids(texts, tokenizer)]]
+        encoder = Encoder(tokenizer, ids=True)
+        return lambda texts: [[cut(ids + end) for ids in token_ids(texts, encoder)]]
 
     found = map_text(documents, text, "pieces array<struct<start:long,length:long,ids_crc32:long>>", make)
     rest = [F.col(f"`{c}`") for c in found.columns if c != "pieces"]

@@ -3,12 +3,13 @@
 The encoder works on words: a tokenizer whose pre-tokenizer drops white space
 gives the same ids for a text as for its words one after another, so white
 space is a safe boundary for long texts and each distinct word needs encoding
-only once per Python worker.  Other tokenizers get whole texts.
+only once per task.  Other tokenizers get whole texts.
 """
 
 from __future__ import annotations
 
 import json
+from functools import cache
 from itertools import filterfalse
 from unicodedata import is_normalized
 
@@ -22,26 +23,29 @@ BATCH_BYTES = 2 << 20
 MAX_WORDS = 600_000
 TAILS = b".,;:!?"
 
-_loaded: dict[tuple, "Encoder"] = {}
 
+@cache
+def _load(path: str) -> tuple[Tokenizer, Tokenizer | None]:
+    """A tokenizer, and if it drops white space, one for words of composed lower-case letters.
 
-class Encoder:
-    """Encodes words in batches and remembers what they gave.
-
-    ``value`` turns the ids of a word into what is remembered; values of
-    neighbouring words are added up (ids as bytes, or their number).
+    Such words pass the normalizer and the split unchanged.
     """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
+    by_word = steps[0].get("behavior") == "Removed" and steps[0].get("invert")
+    letters = json.dumps(spec | {"normalizer": None, "pre_tokenizer": steps[-1]}) if by_word else None
+    return Tokenizer.from_str(json.dumps(spec)), letters and Tokenizer.from_str(letters)
+
+
+class Encoder:
+    """Encodes words in batches and remembers their ids as bytes, or only how many they are."""
 
-    def __init__(self, path: str, value, zero):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        self.full = Tokenizer.from_str(json.dumps(spec))
-        self.value, self.zero, self.known = value, zero, {}
-        steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
-        self.by_word = steps[0].get("behavior") == "Removed" and bool(steps[0].get("invert"))
-        if self.by_word:
-            # Lower-case letters in composed form pass the normalizer and the split unchanged.
-            self.letters = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": steps[-1]}))
+    def __init__(self, path: str, ids: bool):
+        self.full, self.letters = _load(path)
+        self.by_word = self.letters is not None
+        self.value = (lambda x: np.array(x, "<u4").tobytes()) if ids else len
+        self.known: dict[bytes, bytes | int] = {}
 
     def _values(self, tokenizer: Tokenizer, words: list[str]) -> list:
         return [self.value(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -83,21 +87,13 @@ class Encoder:
         return [map(self.known.__getitem__, words) for words in split]
 
 
-def encoder(path: str, ids: bool) -> Encoder:
-    """The encoder of this Python worker for a tokenizer file."""
-    if (path, ids) not in _loaded:
-        value = (lambda x: np.array(x, "<u4").tobytes()) if ids else len
-        _loaded[path, ids] = Encoder(path, value, b"" if ids else 0)
-    return _loaded[path, ids]
-
-
-def token_ids(texts: list[bytes | None], path: str) -> list[bytes]:
+def token_ids(texts: list[bytes | None], encoder: Encoder) -> list[bytes]:
     """Ids of every text as little-endian unsigned 32-bit numbers."""
     made: list[bytes] = []
     for part in by_bytes(texts, BATCH_BYTES):
         long = len(texts[part.start] or b"") > BATCH_BYTES
-        groups = ([[p] for p in pieces(texts[part.start], BATCH_BYTES)] if long and encoder(path, True).by_word else [texts[part]])
-        ids = [b"".join(v) for group in groups for v in encoder(path, True).encode(group)]
+        groups = ([[p] for p in pieces(texts[part.start], BATCH_BYTES)] if long and encoder.by_word else [texts[part]])
+        ids = [b"".join(v) for group in groups for v in encoder.encode(group)]
         made += [b"".join(ids)] if long else ids
     return made
 
@@ -111,14 +107,16 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int, text: str = "
     """
 
     def make():
+        encoder = Encoder(tokenizer, ids=False)
+
         def count(texts):
             counts: list[int] = []
             for part in by_bytes(texts, BATCH_BYTES):
-                if len(texts[part.start] or b"") > BATCH_BYTES and encoder(tokenizer, False).by_word:
+                if len(texts[part.start] or b"") > BATCH_BYTES and encoder.by_word:
                     cut = pieces(texts[part.start], BATCH_BYTES)
-                    counts.append(sum(sum(encoder(tokenizer, False).encode([p])[0]) for p in cut))
+                    counts.append(sum(sum(encoder.encode([p])[0]) for p in cut))
                 else:
-                    counts += [sum(v) for v in encoder(tokenizer, False).encode(texts[part])]
+                    counts += [sum(v) for v in encoder.encode(texts[part])]
             return [[len(t or b"") for t in texts], counts, [n > limit for n in counts]]
 
         return count

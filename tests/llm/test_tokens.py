@@ -5,7 +5,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from cardsentry.llm.tokens import count_tokens, token_ids
+from cardsentry.llm.tokens import Encoder, count_tokens, token_ids
 
 PATHS = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json")]
 # Made-up texts.
@@ -29,7 +29,7 @@ def test_ids_equal_whole_text_encoding(path):
     import numpy as np
 
     whole = Tokenizer.from_file(path)
-    for text, ids in zip(TEXTS, token_ids([t if t is None else t.encode() for t in TEXTS], path), strict=True):
+    for text, ids in zip(TEXTS, token_ids([t if t is None else t.encode() for t in TEXTS], Encoder(path, ids=True)), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
