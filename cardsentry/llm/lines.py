@@ -26,7 +26,7 @@ SHINGLE = 7
 BANDS, ROWS = 12, 4
 MIN_CHARS = 40
 MIN_SIMILARITY = 0.8
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 PART_KEYS = 500_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64((1 << 64) - 1)

@@ -9,6 +9,7 @@ only once per task.  Other tokenizers get whole texts.
 from __future__ import annotations
 
 import json
+import os
 from functools import cache
 from itertools import filterfalse
 from unicodedata import is_normalized
@@ -21,6 +22,7 @@ from cardsentry.llm.batches import by_bytes, map_text, pieces
 
 BATCH_BYTES = 2 << 20
 MAX_WORDS = 600_000
+WORDS_AT_ONCE = 4_096
 TAILS = b".,;:!?"
 
 
@@ -28,8 +30,10 @@ TAILS = b".,;:!?"
 def _load(path: str) -> tuple[Tokenizer, Tokenizer | None]:
     """A tokenizer, and if it drops white space, one for words of composed lower-case letters.
 
-    Such words pass the normalizer and the split unchanged.
+    Such words pass the normalizer and the split unchanged.  A Spark task has
+    one core, so the tokenizers start no threads of their own.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
@@ -48,7 +52,8 @@ class Encoder:
         self.known: dict[bytes, bytes | int] = {}
 
     def _values(self, tokenizer: Tokenizer, words: list[str]) -> list:
-        return [self.value(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+        return [self.value(e.ids) for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> None:
         """Encode words not seen before."""
