@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry.operators.store import store_messages
 from cardsentry.schemas import ALERT
 from cardsentry.sources.alerts import (
-    invalid_messages,
+    quarantined_messages,
     read_alert_messages,
     read_alert_store,
     valid_messages,
@@ -21,7 +21,7 @@ def run_store(spark: SparkSession, store_path: str, msgs_path: str, out_dir: str
     reading); rerunning with the same messages yields the same rows.
     """
     msgs = read_alert_messages(spark, msgs_path)
-    invalid_messages(msgs).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    quarantined_messages(msgs).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     merged = store_messages(read_alert_store(spark, store_path), valid_messages(msgs))
     merged.write.mode("errorifexists").parquet(f"{out_dir}/store")
     return spark.read.schema(ALERT).parquet(f"{out_dir}/store")

@@ -51,13 +51,14 @@ def distinct_messages(msgs: DataFrame) -> DataFrame:
     return msgs.distinct()
 
 
+def quarantined_messages(msgs: DataFrame) -> DataFrame:
+    """Invalid messages, whole, with their first ``problem``, so that they can be mended and sent again."""
+    return distinct_messages(msgs).withColumn("problem", message_problem()).where(F.col("problem").isNotNull())
+
+
 def invalid_messages(msgs: DataFrame) -> DataFrame:
     """One row per invalid message: ``seq``, ``alert_id`` and its first problem."""
-    return (
-        distinct_messages(msgs)
-        .select("seq", "alert_id", message_problem().alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    return quarantined_messages(msgs).select("seq", "alert_id", "problem")
 
 
 def valid_messages(msgs: DataFrame) -> DataFrame:

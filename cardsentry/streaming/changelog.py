@@ -39,4 +39,4 @@ def start_latest_profiles(
 
 
 def read_latest_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_profiles(read_appended(spark, out_dir, PROFILE).drop("batch"))
+    return latest_profiles(read_appended(spark, out_dir, PROFILE).drop("query", "batch"))

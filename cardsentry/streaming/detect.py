@@ -8,7 +8,7 @@ feeds the same rule expressions as batch detection.  Each micro-batch writes
 - ``velocity``: the window count after every counted transaction (key:
   account, window start and count),
 
-all append-only; readers resolve replayed batches by key.
+each batch once; readers resolve updates by key.
 """
 
 from __future__ import annotations
@@ -67,15 +67,15 @@ def start_detection(
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/alerts", ALERT_WITH_SEQ).drop("batch").distinct()
+    return read_appended(spark, f"{out_dir}/alerts", ALERT_WITH_SEQ).drop("query", "batch").distinct()
 
 
 def read_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/profiles", PROFILE).drop("batch").distinct()
+    return read_appended(spark, f"{out_dir}/profiles", PROFILE).drop("query", "batch").distinct()
 
 
 def read_velocity_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/velocity_alerts", VELOCITY_ALERT).drop("batch").distinct()
+    return read_appended(spark, f"{out_dir}/velocity_alerts", VELOCITY_ALERT).drop("query", "batch").distinct()
 
 
 def read_velocity_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,22 +1,52 @@
-"""Append-only micro-batch sinks and the readers that resolve them."""
+"""Micro-batch sinks that keep every batch once, and their readers.
+
+A batch is written to a hidden folder and then moved, whole, to the folder of
+its query and number.  A replayed batch that is already there is skipped, so
+neither a crash between two sinks nor one inside a write repeats or loses rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _query_id(spark: SparkSession) -> str:
+    """Id of the running streaming query, which its checkpoint keeps over restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
 
 def append(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows, tagged with the batch id."""
-    df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+    """Write a micro-batch's rows, unless this query has written that batch before."""
+    spark = df.sparkSession
+    done = f"{path}/query={_query_id(spark)}/batch={batch_id}"
+    if path_exists(spark, done):
+        return
+    part = f"{path}/_writing/{uuid.uuid4().hex}"
+    df.write.parquet(part)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(to_path(done).getParent())
+    if not files.rename(to_path(part), to_path(done)):
+        raise OSError(f"could not move {part} to {done}")
+
+
+def is_other_batch(spark: SparkSession, batch_id: int) -> Column:
+    """Whether a row read back was written by another batch than this one of the running query."""
+    return (F.col("query") != _query_id(spark)) | (F.col("batch") != batch_id)
+
 
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row written, with the ``query`` and ``batch`` that wrote it."""
+    return spark.read.schema(with_batch(schema)).parquet(path)
 
-def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Every row ever appended (a replayed batch's rows appear again)."""
-    from pyspark.sql import types as T
 
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    return spark.read.schema(full).parquet(path)
+def with_batch(schema: T.StructType) -> T.StructType:
+    """The schema of written rows: the rows' own, then ``query`` and ``batch``."""
+    return T.StructType([*schema.fields, T.StructField("query", T.StringType()), T.StructField("batch", T.LongType())])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

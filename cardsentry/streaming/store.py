@@ -6,15 +6,14 @@ and a new group starts again from the earliest message.  Each micro-batch
 - quarantines invalid messages,
 - appends the batch's upserts (largest ``seq`` per alert id) to the store's
   update log, and
-- appends reason-count deltas: +1 for each upserted row's reason, -1 for the
+- with ``with_counts``, appends reason-count deltas: +1 for each upserted row's reason, -1 for the
   reason of the row it replaces.  Replaced rows are found with a semi-join on
-  the batch's ids (broadcast when the count allows), so no batch shuffles or
-  re-aggregates the whole store; counts at any point are the base store's
+  the batch's ids, so no batch re-aggregates the whole store; counts at any point are the base store's
   counts plus the deltas so far.
 
 The store is the base table overlaid with the update log: per alert id the
-update with the largest ``seq`` wins over the base row.  Replaying a batch
-appends identical rows, which changes nothing.
+update with the largest ``seq`` wins over the base row.  A replayed batch is
+written once.
 """
 
 from __future__ import annotations
@@ -28,19 +27,18 @@ from cardsentry.operators.alert_queries import reason_counts
 from cardsentry.operators.store import latest_per_alert
 from cardsentry.schemas import ALERT_COLUMNS, ALERT_MESSAGE, ALERT_WITH_SEQ
 from cardsentry.sources.alerts import (
-    message_problem,
+    quarantined_messages,
     read_alert_message_stream,
     read_alert_store,
     valid_messages,
 )
-from cardsentry.streaming.sinks import append, path_exists, read_appended
+from cardsentry.streaming.sinks import append, is_other_batch, path_exists, read_appended, with_batch
 
 DELTAS = T.StructType([
     T.StructField("alert_id", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("delta", T.LongType()),
 ])
-BROADCAST_IDS = 1_000_000
 
 
 def group_checkpoint(root: str, group: str) -> str:
@@ -58,30 +56,28 @@ def _overlay(base: DataFrame, ups: DataFrame | None) -> DataFrame:
     return best.select("alert_id", "_r.*")
 
 
-def _updates(spark: SparkSession, store_dir: str, before_batch: int | None = None) -> DataFrame | None:
+def _updates(spark: SparkSession, store_dir: str, without_batch: int | None = None) -> DataFrame | None:
     if not path_exists(spark, f"{store_dir}/updates"):
         return None
     ups = read_appended(spark, f"{store_dir}/updates", ALERT_WITH_SEQ)
-    if before_batch is not None:
-        ups = ups.where(F.col("batch") < before_batch)
-    return ups.drop("batch")
+    if without_batch is not None:
+        ups = ups.where(is_other_batch(spark, without_batch))
+    return ups.drop("query", "batch")
 
 
-def store_view(spark: SparkSession, base_path: str, store_dir: str, before_batch: int | None = None) -> DataFrame:
+def store_view(spark: SparkSession, base_path: str, store_dir: str) -> DataFrame:
     """The alert store: base rows overlaid with upserts (largest ``seq`` wins)."""
-    return _overlay(read_alert_store(spark, base_path), _updates(spark, store_dir, before_batch))
+    return _overlay(read_alert_store(spark, base_path), _updates(spark, store_dir))
 
 
 def _count_deltas(spark: SparkSession, base_path: str, store_dir: str, ups: DataFrame, batch_id: int) -> DataFrame:
     """+1 per upserted reason, -1 per reason of the row each upsert replaces."""
     ids = ups.select("alert_id")
-    small = ids.count() <= BROADCAST_IDS
-    keyed = F.broadcast(ids) if small else ids
 
     def only_ids(df):
-        return df.join(keyed, "alert_id", "left_semi")
+        return df.join(ids, "alert_id", "left_semi")
 
-    prior = _updates(spark, store_dir, before_batch=batch_id)
+    prior = _updates(spark, store_dir, without_batch=batch_id)
     replaced = _overlay(
         only_ids(read_alert_store(spark, base_path)), only_ids(prior) if prior is not None else None
     )
@@ -92,17 +88,14 @@ def _count_deltas(spark: SparkSession, base_path: str, store_dir: str, ups: Data
 
 def start_store(
     spark: SparkSession, base_path: str, messages: str, root: str, group: str = "alert-store",
-    max_files_per_trigger: int | None = None, available_now: bool = True, with_counts: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, with_counts: bool = False,
 ) -> StreamingQuery:
     store_dir = f"{root}/store"
     stream = read_alert_message_stream(spark, messages, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        bad = batch.distinct().select("seq", "alert_id", message_problem().alias("problem")).where(
-            F.col("problem").isNotNull()
-        )
-        append(bad, f"{store_dir}/quarantine", batch_id)
+        append(quarantined_messages(batch), f"{store_dir}/quarantine", batch_id)
         ups = latest_per_alert(valid_messages(batch), "seq").persist()
         if with_counts:
             append(_count_deltas(spark, base_path, store_dir, ups, batch_id), f"{store_dir}/count_deltas", batch_id)
@@ -118,11 +111,10 @@ def start_store(
 def latest_counts(spark: SparkSession, base_path: str, root: str) -> DataFrame:
     """Reason counts of the store after the last micro-batch.
 
-    The base store's counts plus every batch's deltas; a replayed batch's
-    repeated delta rows are identical and counted once.
+    The base store's counts plus every batch's deltas.
     """
     base = reason_counts(read_alert_store(spark, base_path)).select("reason", F.col("count").alias("delta"))
-    deltas = read_appended(spark, f"{root}/store/count_deltas", DELTAS).distinct().select("reason", "delta")
+    deltas = read_appended(spark, f"{root}/store/count_deltas", DELTAS).select("reason", "delta")
     total = base.unionByName(deltas).groupBy("reason").agg(F.sum("delta").alias("count"))
     return total.where(F.col("count") > 0).select("reason", F.col("count").cast("long").alias("count"))
 
@@ -144,7 +136,7 @@ def start_feed(
         if path_exists(spark, feed_dir):
             snaps = read_appended(spark, feed_dir, ALERT_MESSAGE).where(F.col("batch") < batch_id)
             last = snaps.agg(F.max("batch").alias("batch"))
-            prev = snaps.join(last, "batch").drop("batch")
+            prev = snaps.join(last, "batch").drop("query", "batch")
             new = new.unionByName(prev)
         top = new.distinct().orderBy(F.col("seq").desc()).limit(n)
         append(top, feed_dir, batch_id)
@@ -159,7 +151,7 @@ def latest_feed(spark: SparkSession, root: str) -> DataFrame:
 
     snaps = read_appended(spark, f"{root}/feed", ALERT_MESSAGE)
     last = snaps.agg(F.max("batch").alias("batch"))
-    rows = snaps.join(last, "batch").drop("batch").distinct()
+    rows = snaps.join(last, "batch").drop("query", "batch")
     # At most ``n`` rows, so numbering them in one window is bounded.
     return rows.withColumn("position", F.row_number().over(Window.orderBy(F.col("seq").desc())).cast("int"))
 
@@ -174,14 +166,13 @@ def start_subscriber(
     ``deliver`` callable fails, only this query stops, and a restart resumes
     from its last committed batch (delivery is at least once).
     """
-    schema = T.StructType(ALERT_WITH_SEQ.fields + [T.StructField("batch", T.LongType())])
-    updates = spark.readStream.schema(schema).parquet(f"{root}/store/updates")
+    updates = spark.readStream.schema(with_batch(ALERT_WITH_SEQ)).parquet(f"{root}/store/updates")
     out = f"{root}/subscribers/{subscriber}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if deliver is not None:
             deliver(subscriber, batch, batch_id)
-        append(batch.drop("batch"), out, batch_id)
+        append(batch.drop("query", "batch"), out, batch_id)
 
     writer = updates.writeStream.foreachBatch(sink).option(
         "checkpointLocation", f"{root}/subscribers-checkpoint/{subscriber}"
