@@ -86,5 +86,5 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well the word pairs of all other documents predict each document."""
-    return backoff.backoff_scores(spark.read.parquet(table(tables_dir, "documents")), order=2)
+    """How well the words, word pairs and triples of all other documents predict each document."""
+    return backoff.backoff_scores(spark.read.parquet(table(tables_dir, "documents")), order=3)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from cardsentry.llm import backoff
+from cardsentry.llm import backoff, queries
 
 
 def brute(documents, order):
@@ -44,3 +44,13 @@ def test_scores_equal_plain_counts(spark, monkeypatch, order, batch):
 
 def test_no_documents(spark):
     assert backoff.backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_longer_phrases_count(spark, tmp_path):
+    """Two texts of equally common words and word pairs differ if only one has known triples."""
+    texts = ["a b c", "a b c", "x b y", "x b y", "a b y"]
+    rows = list(enumerate(texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.log_score for r in queries.document_model_scores(spark, str(tmp_path)).collect()}
+    for i, (_, score) in enumerate(brute([t.split() for t in texts], 3)):
+        assert math.isclose(got[i], score, abs_tol=1e-6)
