@@ -64,11 +64,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page after a round trip through web archives, equal payloads stored once."""
+    """Every page after a round trip through web archives, equal payloads stored once.
+
+    A record is named by the page's place in the table, which no two rows share, with its id behind it.
+    """
     pages, path = spark.read.parquet(table(tables_dir, "pages")), new_run_dir(spark, "archives")
-    name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    place = [F.hex(F.xxhash64("_metadata.file_path")), F.col("_metadata.row_index").cast("string")]
+    name = F.concat_ws(":", F.lit("urn:page"), *place, F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     warc.write_archives(pages.select(name.alias("name"), F.col("page_id").alias("order"), "url", "html"), path, segment_bytes=1 << 14)
-    number = lambda c: F.expr(f"try_cast(substring({c}, 10) as long)")
+    number = lambda c: F.expr(f"try_cast(substring_index({c}, ':', -1) as long)")
     return warc.read_payloads(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "complete"
     )

@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from cardsentry.llm import warc
+from cardsentry.llm import queries, warc
 
 # Made-up pages, some of which look like parts of an archive.
 PAGES = [
@@ -45,3 +45,15 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "name string, order long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "none"))
     assert warc.read_payloads(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_pages_without_an_id_of_their_own_stay_apart(spark, tmp_path):
+    ids = [None, None, None, 7, 7, 7, 8]
+    html = ["<p>a</p>", "<p>b</p>" * 9_000, "<p>c</p>", "<p>d</p>", "<p>e</p>" * 9_000, "<p>d</p>", "<p>a</p>"]  # made-up pages
+    rows = [(i, f"http://made.up/{n}", h) for n, (i, h) in enumerate(zip(ids, html, strict=True))]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).write.parquet(str(tmp_path / "pages.parquet"))
+    got = queries.archived_pages(spark, str(tmp_path)).collect()
+    digest = lambda h: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
+    assert sorted((str(r.page_id), r.payload_digest) for r in got) == sorted((str(i), digest(h)) for i, _, h in rows)
+    assert all(r.complete for r in got)
+    assert sorted((str(r.page_id), r.refers_to) for r in got if r.record_type == "revisit") == [("7", 7), ("None", 8)]
