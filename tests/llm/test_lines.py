@@ -62,6 +62,20 @@ def test_many_variants_of_one_line(spark):
     assert m.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2_999
 
 
+def test_pairs_among_many_lines_of_one_template(spark):
+    """Lines that mostly are just too different to be repeats do not hide the pairs that are repeats."""
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template, texts = word(176), []
+    for _ in range(1_500):
+        shared = word(14)
+        texts += [template + shared + word(14), template + shared + word(14)]
+    assert jaccard(texts[0], texts[1]) > 0.8 > jaccard(texts[0], texts[2]) > 0.75
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {(r.doc_id, r.kept_id) for r in m.duplicate_lines(table).collect()}
+    assert got <= {(i + 1, i) for i in range(0, 3_000, 2)} and len(got) >= 0.99 * 1_500
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no repeats at all in this one line of made up text")]])
 def test_nothing_to_find(spark, rows):
     assert m.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
