@@ -1,9 +1,10 @@
 """Best-fit packing of tokenized documents into training sequences.
 
 Lengths are first packed by best fit, longest first.  A local search then
-empties the least filled sequence: it moves its documents into gaps elsewhere,
+empties the least filled sequences: it moves their documents into gaps elsewhere,
 or exchanges one or two of them for a smaller load, so that fuller sequences
-become fuller still (the sum of squared fills only rises).
+become fuller still.  The sum of squared fills only rises, and the search goes
+on until no exchange raises it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from cardsentry.llm.batches import map_text
 from cardsentry.llm.tokens import Encoder, token_ids
 from cardsentry.session import materialize
 
-GROUP_ROWS = 50_000
-SOURCES = 32  # bins, and items of a bin, tried in a step of the local search
+GROUP_ROWS = 5_000  # the local search takes time by the square of these
 LINE = 1 << 32  # sequence numbers of one packing group
 
 
@@ -46,64 +46,68 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(out: list[int], lengths: np.ndarray, items: np.ndarray, home: np.ndarray, fill: np.ndarray, capacity: int):
-    """The exchange that moves most tokens from a bin holding ``out`` to another and raises the squared fill.
+def _choices(items: list[int], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Single items and pairs of a bin, at least one of every load they can have."""
+    items = np.array(sorted(items, key=lengths.__getitem__), np.int64)
+    size = lengths[items]
+    items = items[np.r_[True, True, size[2:] != size[:-2]][: len(items)]]  # two of each length are enough
+    return items[:, None], np.stack([items[x] for x in np.triu_indices(len(items), 1)], 1)
 
-    ``items`` lie in the other bins, ``home`` gives their positions in
-    ``fill``.  Returns (items to give, items to take, position), or None.
+
+def _exchange(source: int, choices: dict, lengths: np.ndarray, fill: np.ndarray, capacity: int):
+    """The exchange that moves most tokens from bin ``source`` to another and raises the squared fill.
+
+    ``choices`` has the items and pairs of every bin with room.  Returns (items
+    to give, items to take, bin), or None.
     """
-    best, gain, own = None, 0, int(lengths[out].sum())
-
-    def fits(moved: np.ndarray, where: np.ndarray) -> np.ndarray:
-        good = (moved > gain) & (fill[where] + moved <= capacity) & (fill[where] + moved > own)
-        return np.where(good, moved, 0)
-
-    everywhere = np.arange(len(fill))
-    pair = home[1:] == home[:-1]
-    pairs = np.flatnonzero(pair)
-    for i, a in enumerate(out):
-        for give in [(a,), *((a, b) for b in out[i + 1 :])]:
-            load = int(lengths[list(give)].sum())
-            takes = [(0, np.zeros(len(fill), np.int64), everywhere, everywhere), (1, lengths[items], home, np.arange(len(items)))]
-            if len(give) == 1:
-                takes.append((2, lengths[items[pairs]] + lengths[items[pairs + 1]], home[pairs], pairs))
-            for n, size, where, first in takes:
-                moved = fits(load - size, where)
-                if len(moved) and moved.max() > gain:
-                    k = int(moved.argmax())
-                    best, gain = (give, tuple(items[first[k] : first[k] + n].tolist()), int(where[k])), int(moved[k])
+    best, gain = None, 0
+    others = np.array([b for b in choices if b != source], np.int64)
+    if not len(others):
+        return None
+    takes = [(np.zeros((len(others), 0), np.int64), others)]
+    for n in (0, 1):
+        found = [choices[b][n] for b in others.tolist()]
+        takes.append((np.concatenate(found), np.repeat(others, [len(x) for x in found])))
+    takes = [(items, where, lengths[items].sum(axis=1), capacity - fill[where], fill[source] - fill[where]) for items, where in takes]
+    for n, gives in enumerate(choices[source]):
+        loads, first = np.unique(lengths[gives].sum(axis=1), return_index=True)
+        for load, give in zip(loads.tolist(), gives[first].tolist(), strict=True):
+            for items, where, size, room, ahead in takes[: 3 - n]:
+                moved = load - size
+                moved[(moved > room) | (moved <= ahead)] = 0
+                k = int(moved.argmax()) if len(moved) else 0
+                if len(moved) and moved[k] > gain:
+                    best, gain = (give, items[k].tolist(), int(where[k])), int(moved[k])
     return best
 
 
-def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int, max_steps: int = 300) -> list[list[int]]:
+def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Move and exchange items between underfull bins until no more bins can be emptied.
 
-    Each step takes the least filled bin from which an exchange raises the sum
-    of squared fills.  The search ends when the items fill as few bins as their
-    total needs, when no exchange helps, or after ``max_steps``.
+    Bins are taken from the least filled on.  The search ends when the items
+    fill as few bins as their total needs, or when no exchange raises the sum
+    of squared fills.
     """
     size, bins = np.array(lengths, np.int64), [list(b) for b in bins]
     fill = np.array([size[b].sum() for b in bins], np.int64)
-    needed = -(-int(size.sum()) // capacity)
-    for _ in range(max_steps):
-        if np.count_nonzero(fill) <= needed:
-            break
-        underfull = np.flatnonzero((fill > 0) & (fill < capacity))
-        for source in underfull[np.argsort(fill[underfull], kind="stable")][:SOURCES]:
-            others = underfull[underfull != source]
-            items = np.array([x for b in others for x in bins[b]], np.int64)
-            home = np.repeat(np.arange(len(others)), [len(bins[b]) for b in others])
-            out = sorted(bins[source], key=lengths.__getitem__, reverse=True)[:SOURCES]
-            found = _exchange(out, size, items, home, fill[others], capacity) if len(others) else None
-            if found:
-                give, take, where = found
-                target = others[where]
-                bins[source] = [x for x in bins[source] if x not in give] + list(take)
-                bins[target] = [x for x in bins[target] if x not in take] + list(give)
-                fill[[source, target]] = size[bins[source]].sum() if bins[source] else 0, size[bins[target]].sum()
-                break
-        else:
-            break
+    needed, used = -(-int(size.sum()) // capacity), len(bins)
+    choices = {b: _choices(bins[b], size) for b in range(len(bins)) if fill[b] < capacity}
+    changed = True
+    while changed and used > needed:
+        changed = False
+        for source in sorted(choices, key=fill.__getitem__):
+            while source in choices and used > needed and (found := _exchange(source, choices, size, fill, capacity)):
+                give, take, target = found
+                bins[source] = [x for x in bins[source] if x not in give] + take
+                bins[target] = [x for x in bins[target] if x not in take] + give
+                for b in (source, target):
+                    fill[b] = size[bins[b]].sum() if bins[b] else 0
+                    if 0 < fill[b] < capacity:
+                        choices[b] = _choices(bins[b], size)
+                    else:
+                        del choices[b]
+                used -= not bins[source]
+                changed = True
     return [b for b in bins if b]
 
 
@@ -142,7 +146,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int
     """Pack all documents into as few sequences of ``capacity`` tokens as it can.
 
     One row per piece: ``id, piece, start, length, ids_crc32, sequence_id,
-    offset``.  Pieces are packed in groups of about 50,000, of which each leaves
+    offset``.  Pieces are packed in groups of about 5,000, of which each leaves
     at most a few sequences partly empty.  Repeated rows are packed as often as
     they occur.
     """

@@ -32,6 +32,24 @@ def test_exchanges_empty_a_bin():
     assert all(sum(lengths[i] for i in b) <= 10 for b in bins)
 
 
+def test_no_exchange_is_left():
+    """Long items, of which three barely fit into a bin, are exchanged until nothing helps."""
+    rng = random.Random(3)
+    lengths = [max(1, int(rng.gauss(1_300, 150))) for _ in range(1_500)]
+    bins = packing.empty_bins(packing.best_fit(lengths, 4_096), lengths, 4_096)
+    assert sorted(x for b in bins for x in b) == list(range(1_500))
+    fills = [sum(lengths[i] for i in b) for b in bins]
+    assert max(fills) <= 4_096
+    assert len(bins) > -(-sum(lengths) // 4_096)
+    loads = [(b, load) for b, items in enumerate(bins) for load in [0, *(lengths[x] for x in items), *(lengths[x] + lengths[y] for x in items for y in items if x < y)]]
+    where, load = np.array(loads).T
+    fills = np.array(fills)
+    for source, items in enumerate(bins):
+        for i in items:
+            moved = np.where(where == source, 0, lengths[i] - load)
+            assert not ((moved > 0) & (fills[where] + moved <= 4_096) & (fills[where] + moved > fills[source])).any()
+
+
 def test_pieces_hold_whole_documents(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_ROWS", 5)
     texts = [None, "", "one two", "the cat sat on the mat " * 40, "x y z", "x y z"]
