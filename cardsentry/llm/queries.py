@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardsentry.llm import backoff, contamination, language, lines, neighbours, packing, quality, simhash, tokens, warc
+from cardsentry.llm import backoff, contamination, language, lines, manifest, neighbours, packing, quality, simhash, tokens, toxicity, warc, whitening
 from cardsentry.session import new_run_dir, table
 
 
@@ -92,3 +92,42 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the words, word pairs and triples of all other documents predict each document."""
     return backoff.backoff_scores(spark.read.parquet(table(tables_dir, "documents")), order=3)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, disguised words restored; a fifth of the documents is kept from training."""
+    documents = spark.read.parquet(table(tables_dir, "documents"))
+    labels = spark.read.parquet(table(tables_dir, "labels"))
+    out = language.held_out("doc_id", 5, 0)
+    model = toxicity.character_model(documents)
+    words = toxicity.fit(
+        documents.select(F.col("doc_id").alias("id"), "text"),
+        labels.filter(~out).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")),
+        model,
+    )
+    return toxicity.score(documents.select("doc_id", out.alias("held_out"), "text"), words, model)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest principal components, scaled to unit variance."""
+    embeddings = spark.read.parquet(table(tables_dir, "embeddings")).select("vec_id", "embedding")
+    found = whitening.fit(embeddings, "embedding", components=8)
+    rows = whitening.apply(embeddings, "embedding", found).select("vec_id", "deviation", F.posexplode("whitened").alias("_place", "whitened"))
+    share = F.array(*map(F.lit, found.explained)) if found and found.explained else F.array(F.lit(None).cast("double"))
+    return rows.select(
+        "vec_id",
+        (F.col("_place") + 1).alias("component"),
+        F.lit(found.n if found else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        share[F.col("_place")].alias("explained"),
+        F.lit(found.identity_error if found else 0.0).alias("identity_error"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A hash tree over all documents, and a check of each against it after line ends were lost from half of them."""
+    documents = spark.read.parquet(table(tables_dir, "documents"))
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    changed = {"text": F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))}
+    return manifest.verify_versions(documents, ["doc_id", "source", "lang", "n_chars", "text"], "source", "doc_id", changed)
