@@ -264,19 +264,29 @@ def fit_words(texts: list[str], label: np.ndarray, least: int = 3, times: float
     if not share.all():  # one kind only: every document is as that kind
         return ToxicWords(np.zeros(SLOTS, np.float32), 0.0, 10.0 if share[1] else 0.0)
     data = [t.encode() for t in texts]
-    start, found = beginnings(b"\n".join(data))
-    document = np.searchsorted(np.cumsum([len(d) + 1 for d in data]), start, side="right")
+    parts = list(by_bytes(data, BATCH_BYTES))
+
+    def words(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Document and beginnings of every word of some documents."""
+        start, found = beginnings(b"\n".join(data[part]))
+        return part.start + np.searchsorted(np.cumsum([len(d) + 1 for d in data[part]]), start, side="right"), found
+
     seen = np.zeros((2, SLOTS))
-    for column in found.T:
-        on = column >= 0
-        pairs = np.unique(document[on].astype(np.int64) * SLOTS + column[on])
-        for y in (0, 1):
-            seen[y] += np.bincount(pairs[label[pairs // SLOTS] == y] % SLOTS, minlength=SLOTS)
+    for document, found in map(words, parts):
+        for column in found.T:
+            on = column >= 0
+            pairs = np.unique(document[on].astype(np.int64) * SLOTS + column[on])
+            for y in (0, 1):
+                seen[y] += np.bincount(pairs[label[pairs // SLOTS] == y] % SLOTS, minlength=SLOTS)
     telling = (seen[1] >= least) & (seen[1] / share[1] > times * (seen[0] + 1) / share[0])
-    place = np.r_[np.where(telling, np.cumsum(telling), 0), 0]
-    rows = place[found]
-    some = rows.any(1)
-    rows, document, size = rows[some], document[some], int(telling.sum()) + 1
+    place = np.r_[np.where(telling, np.cumsum(telling), 0), 0].astype(np.int32)
+    kept = []
+    for document, found in map(words, parts):
+        rows = place[found]
+        some = rows.any(1)
+        kept.append((document[some], rows[some]))
+    document, rows = (np.concatenate(x) for x in zip(*kept))
+    size = int(telling.sum()) + 1
     theta = np.r_[np.zeros(size), -2.0, -4.0]  # weights, the first always 0, then the base and the log of what any document has
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for k in range(1, rounds + 1):
@@ -294,7 +304,7 @@ def fit_words(texts: list[str], label: np.ndarray, least: int = 3, times: float
     return ToxicWords(weights, float(theta[size]), float(np.exp(theta[-1])))
 
 
-def fit(documents: DataFrame, labels: DataFrame, model: np.ndarray, max_documents: int = 8_000, max_bytes: int = 64 << 20) -> ToxicWords:
+def fit(documents: DataFrame, labels: DataFrame, model: np.ndarray, max_documents: int = 8_000, max_bytes: int = 32 << 20) -> ToxicWords:
     """Fit on whole texts of ``documents (id, text)`` with ``labels (id, label)`` of 0 and 1, where 1 is toxic.
 
     The sample is bounded by ``max_documents`` and ``max_bytes``, see
