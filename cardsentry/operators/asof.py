@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from cardsentry.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, DetectionConfig
 from cardsentry.functions import alert_id, amount_risk, z_score
 from cardsentry.operators.blocks import (
-    DEFAULT_HOT_KEY_LIMIT,
     DEFAULT_MAX_GROUP_ROWS,
     assign_blocks,
     plan_blocks,
@@ -85,7 +84,6 @@ def asof_profiles(
     txns: DataFrame,
     records: DataFrame,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    hot_key_limit: int = DEFAULT_HOT_KEY_LIMIT,
     sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Each transaction with the profile visible just before its time.
@@ -108,7 +106,7 @@ def asof_profiles(
     # Transactions carry their own columns through the union, so no join back.
     events = tx.unionByName(recs, allowMissingColumns=True)
     sizing = events if sizing is None else sizing
-    plan = plan_blocks(sizing, "account_id", F.col("_t"), max_group_rows, hot_key_limit)
+    plan = plan_blocks(sizing, "account_id", F.col("_t"), max_group_rows)
     blocked = assign_blocks(events, plan, F.col("_t"))
     wb = Window.partitionBy("account_id", "block").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

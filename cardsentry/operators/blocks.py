@@ -5,115 +5,83 @@ time) are naturally a window partitioned by the key.  A single account can
 hold a large share of all rows, and a window puts every row of a key into one
 task.  Instead, rows are keyed by ``(key, block)`` where ``block`` cuts a hot
 key's rows into consecutive ranges of the order column, each holding about
-``max_group_rows`` rows: the bounds are approximate quantiles, so a burst or a
-single far value does not leave most rows in one block.  Callers compute per-block results with windows and
+``max_group_rows`` rows.  Callers compute per-block results with windows and
 carry state across blocks with small per-block summary tables.
 
-Hot keys are found with one aggregate over the key and order columns (map-side
-combined).  At most ``hot_key_limit`` of them are fetched and broadcast, so the
-broadcast has a proven size.  With more hot keys than that, every key is cut by
-one global width instead, which needs no per-key table at all.
+The bounds are quantiles of a sample of about a hundred rows per block, so a
+burst or a single far value does not leave most rows in one block.  They stay
+a table: with a bound per ``max_group_rows`` rows it is that much smaller than
+the data, and Spark broadcasts it or not by its size.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.operators.ordering import with_global_position
+from cardsentry.session import materialize
+
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
-DEFAULT_HOT_KEY_LIMIT = 1_000
+SAMPLED_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
 class BlockPlan:
-    """How rows are cut into blocks.
+    """Which keys are cut, and where.
 
-    kind: ``none`` (every key is one block), ``keys`` (listed hot keys are cut,
-    each at its own quantiles) or ``global`` (every key is cut by one
-    origin and width).
+    ``hot`` holds the key and ``_blk_bounds``, the last order value of every
+    block but the last; it is None if no key is cut.  ``most`` is the largest
+    number of bounds of a key.
     """
 
-    kind: str
     key: str
     hot: DataFrame | None = None
-    hot_keys: tuple = ()
-    origin: int = 0
-    width: int = 1
+    most: int = 0
 
     @property
     def splits(self) -> bool:
-        return self.kind != "none"
+        return self.hot is not None
 
 
 def plan_blocks(
-    df: DataFrame,
-    key: str,
-    order: Column,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    hot_key_limit: int = DEFAULT_HOT_KEY_LIMIT,
+    df: DataFrame, key: str, order: Column, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
 ) -> BlockPlan:
-    """Find keys with more than ``max_group_rows`` rows and size their blocks."""
-    stats = (
-        df.select(F.col(key).alias("_k"), order.alias("_o"))
-        .groupBy("_k")
-        .agg(F.count("_o").alias("n"))
-        .where(F.col("n") > max_group_rows)
-    )
-    hot_rows = stats.limit(hot_key_limit + 1).collect()
-    if not hot_rows:
-        return BlockPlan("none", key)
-    spark = df.sparkSession
-    if len(hot_rows) <= hot_key_limit:
-        blocks = {r["_k"]: math.ceil(r["n"] / max_group_rows) for r in hot_rows}
-        most = max(blocks.values())
-        steps = F.array(*[F.lit(i / most) for i in range(1, most)])
-        quantiles = (
-            df.where(F.col(key).isin(list(blocks)))
-            .groupBy(F.col(key).alias("_k"))
-            .agg(F.percentile_approx(order, steps, F.lit(max(10_000, 20 * most))).alias("at"))
-            .collect()
-        )
-        records = []
-        for r in quantiles:
-            own = blocks[r["_k"]]
-            bounds = {int(r["at"][round(i * most / own) - 1]) for i in range(1, own)}
-            records.append((r["_k"], sorted(bounds)))
-        hot = spark.createDataFrame(records, f"{key} string, _blk_bounds array<long>")
-        return BlockPlan("keys", key, hot=hot, hot_keys=tuple(r[0] for r in records))
-    total = df.select(order.alias("_o")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_o").alias("lo"), F.max("_o").alias("hi")
-    ).first()
-    blocks = max(1, math.ceil(total["n"] / max_group_rows))
-    width = max(1, math.ceil((total["hi"] - total["lo"] + 1) / blocks))
-    return BlockPlan("global", key, origin=int(total["lo"]), width=int(width))
+    """Find keys with more than ``max_group_rows`` rows and where to cut them."""
+    rows = df.select(F.col(key), order.alias("_o"))
+    crowded = rows.groupBy(key).agg(F.count("_o").alias("_n")).where(F.col("_n") > max_group_rows).select(key)
+    if not crowded.limit(1).collect():
+        return BlockPlan(key)
+    one_in = max(1, max_group_rows // SAMPLED_PER_BLOCK)
+    every = max_group_rows // one_in
+    sampled = rows.where(F.col("_o").isNotNull() & (F.pmod(F.xxhash64(key, "_o"), F.lit(one_in)) == 0))
+    placed = with_global_position(sampled.join(materialize(crowded, "hot-keys"), key, "left_semi"), [F.col(key), F.col("_o")], "_at")
+    first = placed.groupBy(key).agg(F.min("_at").alias("_first"))
+    ends = placed.join(first, key).where((F.col("_at") - F.col("_first")) % every == every - 1)
+    hot = materialize(ends.groupBy(key).agg(F.array_sort(F.collect_set("_o")).alias("_blk_bounds")), "blocks")
+    return BlockPlan(key, hot, hot.agg(F.max(F.size("_blk_bounds"))).first()[0] or 0)
 
 
 def rows_of_cut_keys(df: DataFrame, plan: BlockPlan) -> DataFrame:
-    """Only the rows whose key is cut into blocks.
-
-    For listed hot keys this is an ``IN`` filter, which Catalyst pushes below
-    de-duplication and into the Parquet scan.
-    """
-    if plan.kind == "keys":
-        return df.where(F.col(plan.key).isin(list(plan.hot_keys)))
-    return df
+    """Only the rows whose key is cut into blocks; Catalyst moves the filter below de-duplication."""
+    return df.join(plan.hot.select(plan.key), plan.key, "left_semi")
 
 
 def assign_blocks(df: DataFrame, plan: BlockPlan, order: Column) -> DataFrame:
     """Add ``block`` (int) and ``split`` (bool: the key is cut) columns."""
-    if plan.kind == "none":
+    if not plan.splits:
         return df.select("*", F.lit(0).alias("block"), F.lit(False).alias("split"))
-    if plan.kind == "global":
-        block = F.floor((order - F.lit(plan.origin)) / F.lit(plan.width)).cast("int")
-        return df.select("*", block.alias("block"), F.lit(True).alias("split"))
-    joined = df.join(F.broadcast(plan.hot), plan.key, "left")
-    passed = F.size(F.filter("_blk_bounds", lambda bound: bound < order))
-    block = F.when(F.col("_blk_bounds").isNull(), F.lit(0)).otherwise(passed)
-    return (
-        joined.withColumn("block", block.cast("int"))
-        .withColumn("split", F.col("_blk_bounds").isNotNull())
-        .drop("_blk_bounds")
+    joined = df.join(plan.hot, plan.key, "left")
+    # Binary search for the number of bounds below the row: a power of two at a time.
+    steps = F.array(*[F.lit(1 << k) for k in range(plan.most.bit_length(), -1, -1)])
+    passed = F.aggregate(
+        steps, F.lit(0),
+        lambda at, step: F.when(F.get("_blk_bounds", at + step - 1) < order, at + step).otherwise(at),
+    )
+    return joined.select(
+        *df.columns,
+        F.when(F.col("_blk_bounds").isNull(), F.lit(0)).otherwise(passed).alias("block"),
+        F.col("_blk_bounds").isNotNull().alias("split"),
     )

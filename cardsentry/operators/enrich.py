@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from cardsentry.config import DetectionConfig
 from cardsentry.functions import window_start as window_start_of
 from cardsentry.operators.blocks import (
-    DEFAULT_HOT_KEY_LIMIT,
     DEFAULT_MAX_GROUP_ROWS,
     assign_blocks,
     plan_blocks,
@@ -154,7 +153,6 @@ def enrich(
     txns: DataFrame,
     config: DetectionConfig = DetectionConfig(),
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    hot_key_limit: int = DEFAULT_HOT_KEY_LIMIT,
     sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Per-transaction prior/running state; see the module docstring.
@@ -165,7 +163,7 @@ def enrich(
     copies and invalid rows too only over-estimates, which is safe.
     """
     sizing = txns if sizing is None else sizing
-    plan = plan_blocks(sizing, "account_id", F.col("seq"), max_group_rows, hot_key_limit)
+    plan = plan_blocks(sizing, "account_id", F.col("seq"), max_group_rows)
     blocked = assign_blocks(txns, plan, F.col("seq"))
     cut = assign_blocks(rows_of_cut_keys(txns, plan), plan, F.col("seq")) if plan.splits else None
     prefixes = _block_prefixes(cut) if cut is not None else None

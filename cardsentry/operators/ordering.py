@@ -38,6 +38,23 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     )
 
 
+def with_running_sums(df: DataFrame, order: list[Column], sums: dict[str, str]) -> DataFrame:
+    """``df`` with running totals in a total order: ``sums`` names a new column for each summed one.
+
+    A total covers the row and all before it.  Like positions, totals are
+    taken within range partitions, to which the sums of those before are added.
+    """
+    ordered = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "ordered")
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", _INDEX_BITS))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("_part").agg(*[F.sum(c).alias(f"_{new}") for new, c in sums.items()])
+    offsets = parts.select("_part", *[F.coalesce(F.sum(f"_{new}").over(before), F.lit(0)).alias(f"_{new}") for new in sums])
+    upto = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ordered.join(F.broadcast(offsets), "_part")
+    totals = [(F.sum(c).over(upto) + F.col(f"_{new}")).alias(new) for new, c in sums.items()]
+    return out.select(*df.columns, *totals)
+
+
 def number_small(df: DataFrame, order: list[Column], name: str = "position", typ: str = "long") -> DataFrame:
     """Number a result already bounded to a few rows (a page, a top-k)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(typ))

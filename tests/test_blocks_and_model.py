@@ -29,13 +29,20 @@ def test_blocks_hold_about_the_wanted_rows(spark, orders):
     assert ordered == sorted(ordered)
 
 
+def test_many_hot_keys_are_each_cut_at_their_own_bounds(spark):
+    df = spark.range(60_000).select((F.col("id") % 1500).cast("string").alias("k"), (F.col("id") * F.col("id") % 10_007).alias("o"))
+    df = df.distinct().withColumn("o", F.col("o") + F.when(F.col("k") == "7", 10**12).otherwise(0))
+    sizes = assign_blocks(df, plan_blocks(df, "k", F.col("o"), 10), F.col("o")).groupBy("k", "block").count()
+    assert sizes.agg(F.max("count"), F.sum("count")).first()[:] == (10, df.count())
+
+
 def test_model_features_do_not_depend_on_blocks(spark, sf0001):
     valid = load_valid_transactions(spark, f"{sf0001}/card_txns.parquet")
     rounded = lambda df: {r.seq: [round(float(x), 6) for x in r[3:]] for r in df.collect()}
     whole = rounded(features(enrich(valid)))
     assert any(row[5] for row in whole.values())
     assert rounded(features(enrich(valid, max_group_rows=20))) == whole
-    assert rounded(features(enrich(valid, max_group_rows=20, hot_key_limit=2))) == whole
+    assert rounded(features(enrich(valid, max_group_rows=7))) == whole
 
 
 def test_bad_payloads_are_rejected_and_the_rest_imported(spark, tmp_path):

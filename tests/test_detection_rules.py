@@ -116,7 +116,7 @@ def test_cut_accounts_with_global_blocks(spark, odd):
 
     valid = load_valid_transactions(spark, f"{odd}/card_txns.parquet")
     whole = detect(enrich(valid))
-    cut = detect(enrich(valid, max_group_rows=20, hot_key_limit=2))
+    cut = detect(enrich(valid, max_group_rows=7))
     key = ["seq", "reason"]
     assert whole.select(*key).exceptAll(cut.select(*key)).count() == 0
     assert cut.select(*key).exceptAll(whole.select(*key)).count() == 0
