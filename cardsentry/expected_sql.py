@@ -61,4 +61,11 @@ def all_queries() -> dict[str, str]:
         "top_alerted_accounts": ops.TOP_ALERTED_ACCOUNTS,
         "account_alert_rates": ops.ACCOUNT_ALERT_RATES,
         "geo_alert_corridors": ops.GEO_ALERT_CORRIDORS,
+        "velocity_alerts_by_partition_clock": ops.VELOCITY_ALERTS_BY_PARTITION_CLOCK,
+        "velocity_clock_comparison": ops.VELOCITY_CLOCK_COMPARISON,
+        "tune_rule_thresholds": ops.TUNE_RULE_THRESHOLDS,
+        "alert_incidents": ops.ALERT_INCIDENTS,
+        "account_alert_rate": ops.ACCOUNT_ALERT_RATE,
+        "rekey_alert_store": ops.REKEY_ALERT_STORE,
+        "alert_reconciliation": ops.ALERT_RECONCILIATION,
     }

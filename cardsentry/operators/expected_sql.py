@@ -418,3 +418,123 @@ WHERE prev_ts IS NOT NULL AND prev_country <> country
   AND epoch_us(ts) - epoch_us(prev_ts) < 3600000000
 GROUP BY 1, 2
 """
+
+# Valid transactions with their stream record, and the stream time of each clock.
+_CLOCKED = f"""
+WITH v AS ({VALID_TRANSACTIONS}),
+r AS (
+  SELECT v.*, partition_id, record_ts,
+    max(ts) OVER (PARTITION BY account_id ORDER BY v.seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS account_now,
+    max(ts) OVER p AS partition_now, max(record_ts) OVER p AS record_now
+  FROM v JOIN txn_records t ON v.seq = t.seq
+  WINDOW p AS (PARTITION BY partition_id ORDER BY v.seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+k AS (
+  SELECT 'account' AS clock, *, ts AS shown, account_now AS stream_time FROM r
+  UNION ALL SELECT 'partition', *, ts, partition_now FROM r
+  UNION ALL SELECT 'record', *, record_ts, record_now FROM r
+),
+w AS (
+  SELECT *, epoch_us(shown) - epoch_us(shown) % 120000000 AS start_us,
+    coalesce(epoch_us(stream_time) >= epoch_us(shown) - epoch_us(shown) % 120000000 + 120000000, false) AS late
+  FROM k
+),
+n AS (
+  SELECT *, CASE WHEN NOT late THEN row_number() OVER (PARTITION BY clock, late, account_id, start_us ORDER BY seq) END AS position
+  FROM w
+)
+"""
+
+VELOCITY_ALERTS_BY_PARTITION_CLOCK = _CLOCKED + """
+SELECT md5('VELOCITY:' || transaction_id) AS alert_id, transaction_id, account_id, 'VELOCITY' AS reason,
+  1.0 AS risk_score, ts AS detected_at, seq, to_timestamp(start_us / 1000000) AS window_start, position,
+  partition_id, stream_time
+FROM n WHERE clock = 'partition' AND position >= 5
+"""
+
+VELOCITY_CLOCK_COMPARISON = _CLOCKED + """
+SELECT clock, count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE position = 5) AS windows,
+  count(*) FILTER (WHERE position >= 5) AS alerts,
+  count(*) FILTER (WHERE position >= 5 AND seq IN (SELECT seq FROM n WHERE clock = 'account' AND position >= 5)) AS shared
+FROM n GROUP BY clock
+"""
+
+ALERT_INCIDENTS = """
+WITH a AS (SELECT *, epoch_us(detected_at) AS us FROM alert_store WHERE account_id IS NOT NULL AND detected_at IS NOT NULL),
+b AS (SELECT *, coalesce(us - lag(us) OVER (PARTITION BY account_id ORDER BY us) >= 1800000000, true) AS begins FROM a),
+c AS (SELECT *, sum(begins::INTEGER) OVER (PARTITION BY account_id ORDER BY us RANGE UNBOUNDED PRECEDING) AS incident FROM b)
+SELECT account_id, min(detected_at) AS started_at, max(detected_at) AS ended_at, count(*) AS alerts,
+  count(DISTINCT transaction_id) AS transactions,
+  count(*) FILTER (WHERE reason = 'VELOCITY') AS velocity,
+  count(*) FILTER (WHERE reason = 'AMOUNT_ANOMALY') AS amount,
+  count(*) FILTER (WHERE reason = 'IMPOSSIBLE_GEO') AS geo,
+  max(risk_score) FILTER (WHERE NOT isnan(risk_score)) AS max_risk
+FROM c GROUP BY account_id, incident
+"""
+
+ACCOUNT_ALERT_RATE = f"""
+WITH a AS ({DETECT_ALERTS}),
+v AS ({VALID_TRANSACTIONS}),
+t AS (SELECT account_id, count(*) AS transactions FROM v GROUP BY account_id),
+r AS (SELECT unnest(['VELOCITY', 'AMOUNT_ANOMALY', 'IMPOSSIBLE_GEO']) AS reason),
+n AS (SELECT account_id, reason, count(*) AS n FROM a GROUP BY ALL),
+f AS (SELECT account_id, reason, transactions, coalesce(n, 0) AS alerts FROM t CROSS JOIN r LEFT JOIN n USING (account_id, reason))
+SELECT *, 1000.0 * alerts / transactions AS per_thousand,
+  rank() OVER (PARTITION BY reason ORDER BY alerts / transactions DESC) AS noise_rank
+FROM f
+"""
+
+REKEY_ALERT_STORE = """
+WITH k AS (
+  SELECT *, CASE WHEN transaction_id IS NOT NULL AND reason IN ('VELOCITY', 'AMOUNT_ANOMALY', 'IMPOSSIBLE_GEO')
+    THEN md5(reason || ':' || transaction_id) ELSE alert_id END AS new_id FROM alert_store)
+SELECT new_id AS alert_id, transaction_id, account_id, reason, risk_score, detected_at FROM k
+QUALIFY row_number() OVER (PARTITION BY new_id ORDER BY detected_at NULLS LAST, alert_id) = 1
+"""
+
+ALERT_RECONCILIATION = f"""
+WITH a AS ({DETECT_ALERTS}),
+d AS (SELECT transaction_id, reason, count(*) AS detected FROM a GROUP BY ALL),
+s AS (SELECT transaction_id, reason, count(*) AS stored FROM alert_store
+      WHERE transaction_id IS NOT NULL AND reason IS NOT NULL GROUP BY ALL)
+SELECT transaction_id, reason,
+  CASE WHEN stored > 0 AND detected > 0 THEN 'confirmed' WHEN detected > 0 THEN 'missing'
+    WHEN transaction_id IN (SELECT transaction_id FROM card_txns) THEN 'stale' ELSE 'unlanded' END AS status,
+  coalesce(stored, 0) AS stored, coalesce(detected, 0) AS detected
+FROM s FULL JOIN d USING (transaction_id, reason)
+"""
+
+# Only thresholds just past a transaction's own can change the result, so they stand for all.
+TUNE_RULE_THRESHOLDS = f"""
+{_ENRICHED.rstrip()},
+ids AS (
+  SELECT transaction_id,
+    max(CASE WHEN prior_count >= 1 AND prior_stddev > 0 THEN abs((amount - prior_mean) / prior_stddev) END) AS z,
+    min(CASE WHEN prev_country <> country THEN (epoch_us(ts) - epoch_us(prev_ts)) / 60000000 END) AS gap
+  FROM e GROUP BY transaction_id),
+known AS (
+  SELECT DISTINCT regexp_extract(message, 'txn=([0-9a-f-]{{36}}) ', 1) AS transaction_id,
+    regexp_extract(message, 'kind=([A-Z]+)', 1) AS kind
+  FROM injection_log WHERE level = 'WARN'
+    AND regexp_full_match(message, 'anomaly injected kind=(AMOUNT|GEO) txn=[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}} account=\\S+ [^\\r\\n]+')),
+both_ AS (
+  SELECT 'AMOUNT_ANOMALY' AS reason, z AS x, transaction_id IN (SELECT transaction_id FROM known WHERE kind = 'AMOUNT') AS labelled FROM ids
+  UNION ALL
+  SELECT 'IMPOSSIBLE_GEO', gap, transaction_id IN (SELECT transaction_id FROM known WHERE kind = 'GEO') FROM ids),
+candidates AS (
+  SELECT 'AMOUNT_ANOMALY' AS reason, unnest([1, 30]) / 10 AS t
+  UNION SELECT 'AMOUNT_ANOMALY', greatest(1, ceil(z * 10)) / 10 FROM ids WHERE z IS NOT NULL
+  UNION SELECT 'IMPOSSIBLE_GEO', unnest([1, 60])
+  UNION SELECT 'IMPOSSIBLE_GEO', greatest(1, floor(gap) + 1) FROM ids WHERE gap IS NOT NULL),
+results AS (
+  SELECT reason, t,
+    count(*) FILTER (WHERE labelled AND flagged) AS tp, count(*) FILTER (WHERE NOT labelled AND flagged) AS fp,
+    count(*) FILTER (WHERE labelled AND NOT flagged) AS fn
+  FROM (SELECT c.reason, t, labelled, coalesce(CASE c.reason WHEN 'AMOUNT_ANOMALY' THEN x > t ELSE x < t END, false) AS flagged
+        FROM candidates c JOIN both_ b ON c.reason = b.reason)
+  GROUP BY reason, t),
+scored AS (SELECT *, CASE WHEN tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM results)
+SELECT reason, t AS threshold, tp, fp, fn, f1,
+  (SELECT f1 FROM scored d WHERE d.reason = s.reason AND d.t = CASE s.reason WHEN 'AMOUNT_ANOMALY' THEN 3 ELSE 60 END) AS default_f1
+FROM scored s QUALIFY row_number() OVER (PARTITION BY reason ORDER BY f1 DESC, t) = 1
+"""

@@ -81,12 +81,12 @@ def geo_alerts(enriched: DataFrame, config: DetectionConfig = DetectionConfig())
     return _alert_rows(enriched, IMPOSSIBLE_GEO, geo_fires(config), F.lit(1.0))
 
 
-def velocity_alerts(enriched: DataFrame, config: DetectionConfig = DetectionConfig()) -> DataFrame:
-    """Velocity alerts with the window start and position that raised them."""
+def velocity_alerts(enriched: DataFrame, config: DetectionConfig = DetectionConfig(), keep: tuple = ()) -> DataFrame:
+    """Velocity alerts with the window start and position that raised them, and the columns of ``keep``."""
     risk = velocity_risk("position", config.velocity_threshold)
     return enriched.where(velocity_fires(config)).select(
-        _alert(VELOCITY, risk, _velocity_time(config)).alias("a"), "window_start", "position"
-    ).select("a.*", "window_start", "position")
+        _alert(VELOCITY, risk, _velocity_time(config)).alias("a"), "window_start", "position", *keep
+    ).select("a.*", "window_start", "position", *keep)
 
 
 def detect(enriched: DataFrame, config: DetectionConfig = DetectionConfig()) -> DataFrame:

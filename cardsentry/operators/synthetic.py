@@ -50,30 +50,3 @@ def inject_anomalies(txns: DataFrame, amount_rate: float = 0.02, geo_rate: float
         F.when(F.col("injected_geo"), pick.getField("country")).otherwise(F.col("country")).alias("country"),
         "ts", "seq", "injected_amount", "injected_geo",
     )
-
-
-def synthetic_transactions(spark, rows: int, accounts: int = 10, seed: int = 1, start_micros: int = 1_767_225_600_000_000) -> DataFrame:
-    """A transaction table of any size, built by Spark from ``spark.range``.
-
-    A uniform account, a fixed home city per account, an amount in [50, 500),
-    one of five merchants, USD, one transaction every 100 ms in ``seq`` order.
-    """
-    homes = [(f"Town {i}", country) for i, country in enumerate(["US", "CA", "US", "MX", "US"], 1)]
-    merchants = [f"Shop {i}" for i in range(1, 6)]
-    base = spark.range(rows).withColumnRenamed("id", "seq")
-    acct = (F.floor(uniform(seed, "account") * F.lit(accounts)) + 1).cast("long")
-    home_arr = F.array(*[F.struct(F.lit(c).alias("city"), F.lit(k).alias("country")) for c, k in homes])
-    home = F.element_at(home_arr, (F.pmod(F.xxhash64(F.lit(seed), acct), F.lit(len(homes))) + 1).cast("int"))
-    merch = F.element_at(F.array(*[F.lit(m) for m in merchants]),
-                         (F.floor(uniform(seed, "merchant") * F.lit(len(merchants))) + 1).cast("int"))
-    return base.select("seq", acct.alias("_a")).select(
-        F.md5(F.concat_ws(":", F.lit(seed), F.col("seq").cast("string"))).alias("transaction_id"),
-        F.concat(F.lit("account_"), F.col("_a").cast("string")).alias("account_id"),
-        (F.lit(50.0) + F.floor(uniform(seed, "amount") * F.lit(45000)) / F.lit(100.0)).alias("amount"),
-        F.lit("USD").alias("currency"),
-        merch.alias("merchant"),
-        home.getField("city").alias("city"),
-        home.getField("country").alias("country"),
-        F.timestamp_micros(F.lit(start_micros) + F.col("seq") * F.lit(100_000)).alias("ts"),
-        "seq",
-    )

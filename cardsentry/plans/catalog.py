@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and the folder holding the Parquet
 tables (``card_txns``, ``profile_log``, ``profile_log_v1``, ``alert_store``,
-``alert_msgs``, ``injection_log``) and returns the job's result as a
+``alert_msgs``, ``injection_log``, ``txn_records``) and returns the job's result as a
 DataFrame.  Jobs that must write (ingest, detection, partitioned layouts,
 Avro exports, stores) write under a fresh folder of the shared checkpoint
 folder and return what they wrote, read back.
@@ -391,3 +391,65 @@ def geo_alert_corridors(spark, tables_dir):
 
     enriched = _enriched(spark, tables_dir)
     return geo_corridors(enriched, DEFAULTS)
+
+
+def account_alert_rate(spark, tables_dir):
+    """Alerts per 1,000 transactions of every account under every rule, ranked."""
+    from cardsentry.operators.detection_views import noisiest_accounts
+
+    return noisiest_accounts(_valid(spark, tables_dir), rules.detect(_enriched(spark, tables_dir), DEFAULTS))
+
+
+def tune_rule_thresholds(spark, tables_dir):
+    """The z-score threshold and travel limit that best recover the injected anomalies."""
+    from cardsentry.operators.tuning import best_thresholds
+
+    return best_thresholds(_enriched(spark, tables_dir), _labels(spark, tables_dir), DEFAULTS)
+
+
+# ------------------------------------------------------------ other clocks
+
+def _in_partitions(spark, tables_dir):
+    from cardsentry.operators.clocks import with_partitions
+    from cardsentry.schemas import STREAM_RECORD
+
+    records = spark.read.schema(STREAM_RECORD).parquet(table(tables_dir, "txn_records"))
+    return with_partitions(_valid(spark, tables_dir), records)
+
+
+def velocity_alerts_by_partition_clock(spark, tables_dir):
+    """Velocity alerts when an account's transactions can be made late by others of its partition."""
+    from cardsentry.operators.clocks import velocity_alerts_by_clock
+
+    return velocity_alerts_by_clock(_in_partitions(spark, tables_dir), "partition_id", DEFAULTS)
+
+
+def velocity_clock_comparison(spark, tables_dir):
+    """Late rows and velocity alerts under payload time per account, per partition, and record time."""
+    from cardsentry.operators.clocks import compare_clocks
+
+    return compare_clocks(_in_partitions(spark, tables_dir), DEFAULTS)
+
+
+# ---------------------------------------------------- care of the alert store
+
+def alert_incidents(spark, tables_dir):
+    """Stored alerts of an account less than half an hour apart, as one case each."""
+    from cardsentry.operators.incidents import alert_incidents as incidents
+
+    return incidents(_store(spark, tables_dir), gap_minutes=30)
+
+
+def rekey_alert_store(spark, tables_dir):
+    """The alert store under derived ids, replays merged; the id map is written beside it."""
+    from cardsentry.plans.store import run_rekey
+
+    return run_rekey(spark, table(tables_dir, "alert_store"), new_run_dir(spark, "rekey"))
+
+
+def alert_reconciliation(spark, tables_dir):
+    """Stored alerts against those that the rules raise over the history now."""
+    from cardsentry.operators.detection_views import reconcile_alerts
+
+    landed = read_transactions(spark, table(tables_dir, "card_txns"))
+    return reconcile_alerts(_store(spark, tables_dir), rules.detect(_enriched(spark, tables_dir), DEFAULTS), landed)

@@ -63,6 +63,13 @@ ALERT_MESSAGE = T.StructType(ALERT.fields + [T.StructField("seq", T.LongType())]
 # An alert plus the arrival position of the transaction that raised it.
 ALERT_WITH_SEQ = ALERT_MESSAGE
 
+# Where and when a transaction landed in the stream.
+STREAM_RECORD = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("partition_id", T.LongType()),
+    T.StructField("record_ts", T.TimestampType()),
+])
+
 VELOCITY_COUNT = T.StructType([
     T.StructField("account_id", T.StringType()),
     T.StructField("window_start", T.TimestampType()),

@@ -13,7 +13,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["card_txns", "profile_log", "profile_log_v1", "alert_store", "alert_msgs", "injection_log"]
+TABLES = ["card_txns", "profile_log", "profile_log_v1", "alert_store", "alert_msgs", "injection_log", "txn_records"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

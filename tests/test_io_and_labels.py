@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators.labels import injection_labels
 from cardsentry.operators.sketches import amount_quantiles
-from cardsentry.operators.synthetic import DISTANT_PLACES, inject_anomalies, synthetic_transactions
+from cardsentry.operators.synthetic import DISTANT_PLACES, inject_anomalies
 from cardsentry.schemas import INJECTION_LOG, TRANSACTION_COLUMNS
 from cardsentry.session import new_run_dir
 from cardsentry.sources.avro import export_alerts, roundtrip_transactions
@@ -86,14 +86,6 @@ def test_injection_is_repeatable_and_within_rates(spark, sf001):
     assert same.exceptAll(valid).count() == 0
 
 
-def test_synthetic_generator_invariants(spark):
-    df = synthetic_transactions(spark, 2000, accounts=10, seed=3)
-    assert {r.account_id for r in df.select("account_id").distinct().collect()} <= {f"account_{i}" for i in range(1, 11)}
-    r = df.agg(F.min("amount"), F.max("amount"), F.countDistinct("currency")).first()
-    assert 50 <= r[0] and r[1] < 500 and r[2] == 1
-    homes = df.groupBy("account_id").agg(F.countDistinct("city").alias("c"))
-    assert homes.where("c > 1").count() == 0
-
 
 def test_quantiles_meet_rank_bounds(spark, sf001):
     valid = load_valid_transactions(spark, f"{sf001}/card_txns.parquet")
