@@ -66,8 +66,15 @@ def _local_pass(blocked: DataFrame) -> DataFrame:
     )
 
 
-def _block_prefixes(cut: DataFrame) -> DataFrame:
-    """Exclusive prefix state of every block of a cut account."""
+# What is known of an account after its last transaction so far.
+STATE_COLUMNS = [
+    "account_id", "txn_count", "total_amount", "avg_amount", "sum_squared_diff",
+    "last_city", "last_country", "last_ts", "max_ts", "window_start", "window_count", "last_seq",
+]
+
+
+def _block_prefixes(cut: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Exclusive prefix state of every block; an account's earlier state counts as a block before its first."""
     summary = (
         cut.groupBy("account_id", "block")
         .agg(
@@ -79,6 +86,12 @@ def _block_prefixes(cut: DataFrame) -> DataFrame:
             F.max_by(F.struct("city", "country", "ts"), "seq").alias("blast"),
         )
     )
+    if state is not None:
+        summary = summary.unionByName(state.select(
+            "account_id", F.lit(-1).alias("block"), F.col("txn_count").alias("bn"), F.col("total_amount").alias("bsum"),
+            F.col("avg_amount").alias("bmean"), F.col("sum_squared_diff").alias("bm2"), F.col("max_ts").alias("bmax"),
+            F.struct(F.col("last_city").alias("city"), F.col("last_country").alias("country"), F.col("last_ts").alias("ts")).alias("blast"),
+        ))
     wa = Window.partitionBy("account_id").orderBy("block")
     prev = wa.rowsBetween(_UNB, -1)
     # Shift by the first block's mean before summing squares, so the
@@ -116,7 +129,7 @@ def _with_prefix(local: DataFrame, prefixes: DataFrame | None) -> DataFrame:
     return local.select("*", *[F.lit(None).cast(t).alias(n) for n, t in _PREFIX_TYPES.items()])
 
 
-def _velocity_offsets(cut: DataFrame, prefixes: DataFrame, window_micros: int) -> DataFrame:
+def _velocity_offsets(cut: DataFrame, prefixes: DataFrame, window_micros: int, state: DataFrame | None) -> DataFrame:
     """Counted rows of a block's first window that lie in earlier blocks.
 
     Counted rows of an account have non-decreasing window starts in arrival
@@ -139,6 +152,10 @@ def _velocity_offsets(cut: DataFrame, prefixes: DataFrame, window_micros: int) -
         .groupBy("account_id", "block", "window_start")
         .agg(F.count(F.lit(1)).alias("c"))
     )
+    if state is not None:
+        per_window = per_window.unionByName(state.where("window_count > 0").select(
+            "account_id", F.lit(-1).alias("block"), "window_start", F.col("window_count").alias("c")
+        ))
     first = per_window.withColumn(
         "_first", F.min("window_start").over(Window.partitionBy("account_id", "block"))
     )
@@ -154,6 +171,7 @@ def enrich(
     config: DetectionConfig = DetectionConfig(),
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     sizing: DataFrame | None = None,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """Per-transaction prior/running state; see the module docstring.
 
@@ -161,12 +179,18 @@ def enrich(
     ``sizing`` (optional) is a cheaper frame with ``account_id`` and ``seq``
     from which hot accounts are sized, such as the raw landed rows: counting
     copies and invalid rows too only over-estimates, which is safe.
+    ``state`` (optional, one row per account, ``STATE_COLUMNS``) is what is
+    known from transactions before all of ``txns``, which then go on from it.
     """
     sizing = txns if sizing is None else sizing
     plan = plan_blocks(sizing, "account_id", F.col("seq"), max_group_rows)
     blocked = assign_blocks(txns, plan, F.col("seq"))
-    cut = assign_blocks(rows_of_cut_keys(txns, plan), plan, F.col("seq")) if plan.splits else None
-    prefixes = _block_prefixes(cut) if cut is not None else None
+    cut = None
+    if state is not None:
+        cut = blocked  # any account may go on from its state
+    elif plan.splits:
+        cut = assign_blocks(rows_of_cut_keys(txns, plan), plan, F.col("seq"))
+    prefixes = _block_prefixes(cut, state) if cut is not None else None
     local = _with_prefix(_local_pass(blocked), prefixes)
 
     # Moments of earlier rows (the block prefix, then earlier rows of this
@@ -180,7 +204,7 @@ def enrich(
     we = f"timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), {w_us}L) + {w_us}L)"
     stream_time = "greatest(_lmaxts, Pmax)"
     prev = "coalesce(_prev, Plast)"
-    state = local.select(
+    rows = local.select(
         *TRANSACTION_COLUMNS, "block", "split",
         F.expr(p_n).alias("prior_count"), F.expr(p_mean).alias("prior_mean"), F.expr(p_m2).alias("prior_m2"),
         F.expr(stddev_pop_sql(p_n, p_m2)).alias("prior_stddev"),
@@ -200,15 +224,35 @@ def enrich(
         _UNB, Window.currentRow
     )
     counted = F.when(~F.col("late"), F.lit(1)).otherwise(F.lit(0))
-    state = state.select("*", F.sum(counted).over(wpos).alias("_lpos"))
+    rows = rows.select("*", F.sum(counted).over(wpos).alias("_lpos"))
     if cut is not None:
-        offsets = _velocity_offsets(cut, prefixes, w_us)
-        state = state.join(offsets, ["account_id", "block"], "left")
+        offsets = _velocity_offsets(cut, prefixes, w_us, state)
+        rows = rows.join(offsets, ["account_id", "block"], "left")
         offset = F.when(F.col("window_start") == F.col("_off_ws"), F.col("offset")).otherwise(F.lit(0))
     else:
         offset = F.lit(0)
     position = F.when(~F.col("late"), (F.col("_lpos") + offset).cast("long"))
-    return state.select(*[position.alias(c) if c == "position" else F.col(c) for c in ENRICHED_COLUMNS])
+    return rows.select(*[position.alias(c) if c == "position" else F.col(c) for c in ENRICHED_COLUMNS])
+
+
+def state_after(enriched: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Every account's state after its rows of ``enriched``, given the one they went on from.
+
+    A grouped aggregate, combined before the shuffle, so hot accounts are not single tasks.
+    """
+    last = F.max_by(F.struct(
+        "txn_count", "total_amount", "avg_amount", "sum_squared_diff",
+        F.col("city").alias("last_city"), F.col("country").alias("last_country"), F.col("ts").alias("last_ts"), F.col("seq").alias("last_seq"),
+    ), "seq")
+    counted = F.when(~F.col("late"), F.col("seq"))
+    after = enriched.groupBy("account_id").agg(
+        last.alias("l"), F.max(F.greatest("ts", "stream_time")).alias("max_ts"),
+        F.max_by(F.struct("window_start", F.col("position").alias("window_count")), counted).alias("w"),
+    )
+    if state is not None:  # rows that were all late leave the open window as it was
+        open_window = state.select("account_id", F.struct("window_start", "window_count").alias("before"))
+        after = after.join(open_window, "account_id", "left").withColumn("w", F.coalesce("w", "before"))
+    return after.select("account_id", "l.*", "max_ts", "w.*").select(*STATE_COLUMNS)
 
 
 def load_enriched(spark, path: str, config: DetectionConfig = DetectionConfig(), **kw) -> DataFrame:

@@ -28,6 +28,19 @@ def velocity_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
+def window_updates(enriched: DataFrame) -> DataFrame:
+    """Windows with a counted row among these, and their count so far, which may go on from earlier rows."""
+    return (
+        enriched.where(~F.col("late"))
+        .groupBy("account_id", "window_start")
+        .agg(
+            F.first("window_end").alias("window_end"),
+            F.max("position").alias("count"),
+            F.max_by("transaction_id", "seq").alias("last_transaction_id"),
+        )
+    )
+
+
 def busy_windows(counts: DataFrame, threshold: int) -> DataFrame:
     """Windows that reach the threshold, with the number of alerts they raise."""
     return counts.where(F.col("count") >= threshold).withColumn(

@@ -1,12 +1,17 @@
-"""Continuous detection: keyed account state, alerts and the profile changelog.
+"""Continuous detection: batch enrichment of every micro-batch, going on from the accounts' state.
 
-One stateful pass (:func:`cardsentry.streaming.keyed_state.enrich_stream`)
-feeds the same rule expressions as batch detection.  Each micro-batch writes
+Each micro-batch is enriched like a table (:func:`cardsentry.operators.enrich.enrich`),
+with the state its accounts had before it, so hot accounts are cut into blocks
+here too.  It writes the outputs asked for:
 
 - ``alerts``: alert rows with ``seq`` (key: ``seq`` and reason),
 - ``profiles``: the profile update of every transaction (key: ``seq``),
-- ``velocity``: the window count after every counted transaction (key:
-  account, window start and count),
+- ``velocity``: the count and last transaction of every window it touched
+  (key: account, window start and count),
+- ``velocity_alerts``: those with window start and position,
+- ``merged_velocity_alerts``: the same with a window's updates merged per
+  commit interval, see :func:`merge_updates`,
+- ``late``: transactions left out of window counts,
 
 each batch once; readers resolve updates by key.
 """
@@ -15,53 +20,115 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.config import DetectionConfig
+from cardsentry.operators.enrich import enrich, state_after
 from cardsentry.operators.profiles import running_profiles
 from cardsentry.operators.rules import detect, velocity_alerts
 from cardsentry.operators.store import latest_per_alert
+from cardsentry.operators.velocity import late_transactions, window_updates
 from cardsentry.schemas import ALERT, ALERT_WITH_SEQ, PROFILE, VELOCITY_COUNT
-from cardsentry.sources.transactions import is_valid, read_transaction_stream
-from cardsentry.streaming.keyed_state import enrich_stream
-from cardsentry.streaming.sinks import append, read_appended
-from pyspark.sql import types as T
+from cardsentry.sources.transactions import read_transaction_stream, valid_transactions
+from cardsentry.streaming.account_state import read_state, write_state
+from cardsentry.streaming.sinks import append, batch_dir, last_batch_dirs, path_exists, read_appended
 
 VELOCITY_ALERT = T.StructType(ALERT_WITH_SEQ.fields + [
     T.StructField("window_start", T.TimestampType()),
     T.StructField("position", T.LongType()),
 ])
+LATE = T.StructType([
+    T.StructField("transaction_id", T.StringType()), T.StructField("account_id", T.StringType()), T.StructField("seq", T.LongType()),
+    *[T.StructField(c, T.TimestampType()) for c in ("ts", "window_end", "stream_time")],
+])
+UPDATE = T.StructType([
+    T.StructField("account_id", T.StringType()), T.StructField("window_start", T.TimestampType()), T.StructField("interval", T.LongType()),
+    T.StructField("transaction_id", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("seq", T.LongType()), T.StructField("position", T.LongType()),
+])
+OUTPUTS = ("alerts", "profiles", "velocity", "velocity_alerts", "late")
+# Arrivals this far apart in ``seq`` belong to different commit intervals: about half a minute.
+COMMIT_INTERVAL = 3_840_000_000
+
+
+def _since(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """Rows that came after their account's last one: copies of those already counted land again at times."""
+    seen = state.select("account_id", "last_seq")
+    fresh = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
+    return batch.join(seen, "account_id", "left").where(fresh).select(*batch.columns)
+
+
+def merge_updates(enriched: DataFrame, held: DataFrame | None, interval: int = COMMIT_INTERVAL) -> DataFrame:
+    """The last counted row of every window in every commit interval, of a micro-batch and the rows held back before it."""
+    updates = enriched.where(~F.col("late")).withColumn("interval", F.floor(F.col("seq") / interval)).select(*UPDATE.fieldNames())
+    updates = updates if held is None else updates.unionByName(held)
+    key = ["account_id", "window_start", "interval"]
+    rest = F.struct("transaction_id", "ts", "seq", "position")
+    return updates.groupBy(*key).agg(F.max_by(rest, "seq").alias("u")).select(*key, "u.*")
+
+
+def _fired(updates: DataFrame, config: DetectionConfig) -> DataFrame:
+    return velocity_alerts(updates.withColumn("late", F.lit(False)), config)
+
+
+def _write_merged(enriched: DataFrame, out_dir: str, batch_id: int, config: DetectionConfig, interval: int) -> None:
+    """Release the intervals that are over; the one the stream is in waits for the next micro-batch.
+
+    How far the stream is shows in any account's rows, late ones included.
+    """
+    spark, held = enriched.sparkSession, f"{out_dir}/held"
+    before = batch_dir(spark, held, batch_id - 1)
+    updates = merge_updates(enriched, spark.read.schema(UPDATE).parquet(before) if path_exists(spark, before) else None, interval).persist()
+    last = enriched.agg(F.max("seq")).first()[0]
+    over = F.col("interval") < (last // interval if last is not None else -1)
+    append(_fired(updates.where(over), config), f"{out_dir}/merged_velocity_alerts", batch_id)
+    append(updates.where(~over), held, batch_id)
+    updates.unpersist()
 
 
 def start_detection(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     config: DetectionConfig = DetectionConfig(), max_files_per_trigger: int | None = None,
-    available_now: bool = True, store_dir: str | None = None,
+    available_now: bool = True, store_dir: str | None = None, outputs: tuple = OUTPUTS,
+    commit_interval: int = COMMIT_INTERVAL, **enrich_options,
 ) -> StreamingQuery:
-    """Run detection over the landing folder ``source``.
+    """Run detection over the landing folder ``source``, in which accounts' rows arrive in ``seq`` order.
 
     With ``store_dir`` the alerts are also upserted into an alert store there
     (the latest ``seq`` wins per alert id), as the detection service does.
+    ``enrich_options`` are those of the batch enrichment.
     """
-    stream = read_transaction_stream(spark, source, max_files_per_trigger).where(is_valid())
-    enriched = enrich_stream(stream, config)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        alerts = detect(batch, config)
-        append(alerts, f"{out_dir}/alerts", batch_id)
-        append(running_profiles(batch), f"{out_dir}/profiles", batch_id)
-        append(velocity_alerts(batch, config), f"{out_dir}/velocity_alerts", batch_id)
-        counted = batch.where(~F.col("late")).select(
-            "account_id", "window_start", "window_end", F.col("position").alias("count"),
-            F.col("transaction_id").alias("last_transaction_id"),
-        )
-        append(counted, f"{out_dir}/velocity", batch_id)
+        rows = valid_transactions(batch).persist()
+        state = read_state(spark, f"{out_dir}/state", batch_id)
+        if state is not None:
+            state = state.join(rows.select("account_id"), "account_id", "left_semi").persist()
+            fresh = _since(rows, state)
+        else:
+            fresh = rows
+        enriched = enrich(fresh, config, state=state, **enrich_options).persist()
+        write = {
+            "alerts": lambda: detect(enriched, config),
+            "profiles": lambda: running_profiles(enriched),
+            "velocity": lambda: window_updates(enriched),
+            "velocity_alerts": lambda: velocity_alerts(enriched, config),
+            "late": lambda: late_transactions(enriched),
+        }
+        for name in outputs:
+            if name == "merged_velocity_alerts":
+                _write_merged(enriched, out_dir, batch_id, config, commit_interval)
+            else:
+                append(write[name](), f"{out_dir}/{name}", batch_id)
         if store_dir is not None:
-            append(latest_per_alert(alerts, "seq"), f"{store_dir}/updates", batch_id)
-        batch.unpersist()
-
-    writer = enriched.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            append(latest_per_alert(detect(enriched, config), "seq"), f"{store_dir}/updates", batch_id)
+        write_state(state_after(enriched, state), f"{out_dir}/state", batch_id)
+        for kept in (enriched, state, rows):
+            if kept is not None:
+                kept.unpersist()
+
+    stream = read_transaction_stream(spark, source, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -78,6 +145,19 @@ def read_velocity_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_appended(spark, f"{out_dir}/velocity_alerts", VELOCITY_ALERT).drop("query", "batch").distinct()
 
 
+def read_merged_velocity_alerts(spark: SparkSession, out_dir: str, config: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Merged velocity alerts of a stream that has ended: those released, and those of its last interval."""
+    released = read_appended(spark, f"{out_dir}/merged_velocity_alerts", VELOCITY_ALERT).drop("query", "batch")
+    for last in last_batch_dirs(spark, f"{out_dir}/held"):
+        rest = _fired(spark.read.schema(UPDATE).parquet(last), config)
+        released = released.unionByName(rest)
+    return released
+
+
+def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_appended(spark, f"{out_dir}/late", LATE).drop("query", "batch")
+
+
 def read_velocity_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final count per account and window: counts only grow, so the largest wins."""
     updates = read_appended(spark, f"{out_dir}/velocity", VELOCITY_COUNT)

@@ -48,6 +48,7 @@ def start_service(
     return start_detection(
         spark, source, ns.outputs, ns.checkpoint, config,
         max_files_per_trigger=max_files_per_trigger, available_now=available_now, store_dir=ns.store,
+        outputs=("alerts", "profiles"),
     )
 
 

@@ -19,10 +19,26 @@ def _query_id(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
 
+def batch_dir(spark: SparkSession, path: str, batch_id: int) -> str:
+    """Where the running query keeps what it wrote of a micro-batch to ``path``."""
+    return f"{path}/query={_query_id(spark)}/batch={batch_id}"
+
+
+def last_batch_dirs(spark: SparkSession, path: str) -> list[str]:
+    """What each query wrote to ``path`` in its last micro-batch."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/query=*/batch=*")
+    found = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(top)
+    last: dict[str, int] = {}
+    for status in found or []:
+        query, batch = status.getPath().toString().rsplit("/batch=", 1)
+        last[query] = max(last.get(query, -1), int(batch))
+    return [f"{query}/batch={batch}" for query, batch in last.items()]
+
+
 def append(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's rows, unless this query has written that batch before."""
     spark = df.sparkSession
-    done = f"{path}/query={_query_id(spark)}/batch={batch_id}"
+    done = batch_dir(spark, path, batch_id)
     if path_exists(spark, done):
         return
     part = f"{path}/_writing/{uuid.uuid4().hex}"
