@@ -51,6 +51,8 @@ def plan_blocks(
 ) -> BlockPlan:
     """Find keys with more than ``max_group_rows`` rows and where to cut them."""
     rows = df.select(F.col(key), order.alias("_o"))
+    if rows.count() <= max_group_rows:  # no shuffle, and for a stored table no more than reading its footers
+        return BlockPlan(key)
     crowded = rows.groupBy(key).agg(F.count("_o").alias("_n")).where(F.col("_n") > max_group_rows).select(key)
     if not crowded.limit(1).collect():
         return BlockPlan(key)

@@ -73,6 +73,22 @@ STATE_COLUMNS = [
 ]
 
 
+def _state_as_prefix(state: DataFrame) -> DataFrame:
+    """An account's state as the prefix of its only block."""
+    last = F.struct(F.col("last_city").alias("city"), F.col("last_country").alias("country"), F.col("last_ts").alias("ts"))
+    return state.select(
+        "account_id", F.lit(0).alias("block"), F.col("txn_count").alias("Pn"), F.col("total_amount").alias("Psum"),
+        F.col("max_ts").alias("Pmax"), last.alias("Plast"), F.col("avg_amount").alias("Pmean"), F.col("sum_squared_diff").alias("Pm2"),
+    )
+
+
+def _state_as_offset(state: DataFrame) -> DataFrame:
+    """An account's open window as the one its only block goes on with."""
+    return state.where("window_count > 0").select(
+        "account_id", F.lit(0).alias("block"), F.col("window_start").alias("_off_ws"), F.col("window_count").alias("offset")
+    )
+
+
 def _block_prefixes(cut: DataFrame, state: DataFrame | None) -> DataFrame:
     """Exclusive prefix state of every block; an account's earlier state counts as a block before its first."""
     summary = (
@@ -87,11 +103,9 @@ def _block_prefixes(cut: DataFrame, state: DataFrame | None) -> DataFrame:
         )
     )
     if state is not None:
-        summary = summary.unionByName(state.select(
-            "account_id", F.lit(-1).alias("block"), F.col("txn_count").alias("bn"), F.col("total_amount").alias("bsum"),
-            F.col("avg_amount").alias("bmean"), F.col("sum_squared_diff").alias("bm2"), F.col("max_ts").alias("bmax"),
-            F.struct(F.col("last_city").alias("city"), F.col("last_country").alias("country"), F.col("last_ts").alias("ts")).alias("blast"),
-        ))
+        before = _state_as_prefix(state)
+        columns = {"Pn": "bn", "Psum": "bsum", "Pmean": "bmean", "Pm2": "bm2", "Pmax": "bmax", "Plast": "blast"}
+        summary = summary.unionByName(before.withColumnsRenamed(columns).withColumn("block", F.lit(-1)))
     wa = Window.partitionBy("account_id").orderBy("block")
     prev = wa.rowsBetween(_UNB, -1)
     # Shift by the first block's mean before summing squares, so the
@@ -185,12 +199,15 @@ def enrich(
     sizing = txns if sizing is None else sizing
     plan = plan_blocks(sizing, "account_id", F.col("seq"), max_group_rows)
     blocked = assign_blocks(txns, plan, F.col("seq"))
-    cut = None
-    if state is not None:
-        cut = blocked  # any account may go on from its state
-    elif plan.splits:
+    cut = prefixes = None
+    known = whole = state
+    if plan.splits:
         cut = assign_blocks(rows_of_cut_keys(txns, plan), plan, F.col("seq"))
-    prefixes = _block_prefixes(cut, state) if cut is not None else None
+        if state is not None:
+            known, whole = (state.join(plan.hot, "account_id", how).select(*STATE_COLUMNS) for how in ("left_semi", "left_anti"))
+        prefixes = _block_prefixes(cut, known)
+    if whole is not None:
+        prefixes = _state_as_prefix(whole) if prefixes is None else prefixes.unionByName(_state_as_prefix(whole))
     local = _with_prefix(_local_pass(blocked), prefixes)
 
     # Moments of earlier rows (the block prefix, then earlier rows of this
@@ -225,8 +242,10 @@ def enrich(
     )
     counted = F.when(~F.col("late"), F.lit(1)).otherwise(F.lit(0))
     rows = rows.select("*", F.sum(counted).over(wpos).alias("_lpos"))
-    if cut is not None:
-        offsets = _velocity_offsets(cut, prefixes, w_us, state)
+    if prefixes is not None:
+        offsets = None if cut is None else _velocity_offsets(cut, prefixes, w_us, known)
+        if whole is not None:
+            offsets = _state_as_offset(whole) if offsets is None else offsets.unionByName(_state_as_offset(whole))
         rows = rows.join(offsets, ["account_id", "block"], "left")
         offset = F.when(F.col("window_start") == F.col("_off_ws"), F.col("offset")).otherwise(F.lit(0))
     else:

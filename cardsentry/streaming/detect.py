@@ -29,8 +29,9 @@ from cardsentry.operators.profiles import running_profiles
 from cardsentry.operators.rules import detect, velocity_alerts
 from cardsentry.operators.store import latest_per_alert
 from cardsentry.operators.velocity import late_transactions, window_updates
-from cardsentry.schemas import ALERT, ALERT_WITH_SEQ, PROFILE, VELOCITY_COUNT
-from cardsentry.sources.transactions import read_transaction_stream, valid_transactions
+from cardsentry.schemas import ALERT, ALERT_WITH_SEQ, PROFILE, TRANSACTION, VELOCITY_COUNT
+from cardsentry.session import new_run_dir
+from cardsentry.sources.transactions import is_valid, one_per_arrival, read_transaction_stream
 from cardsentry.streaming.account_state import read_state, write_state
 from cardsentry.streaming.sinks import append, batch_dir, last_batch_dirs, path_exists, read_appended
 
@@ -100,14 +101,15 @@ def start_detection(
     ``enrich_options`` are those of the batch enrichment.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = valid_transactions(batch).persist()
+        # Read back by the caller's own session, which plans adaptively; a stream's does not.
+        landed = new_run_dir(spark, "micro-batch")
+        batch.where(is_valid()).write.parquet(landed)
+        rows = spark.read.schema(TRANSACTION).parquet(landed)
         state = read_state(spark, f"{out_dir}/state", batch_id)
         if state is not None:
             state = state.join(rows.select("account_id"), "account_id", "left_semi").persist()
-            fresh = _since(rows, state)
-        else:
-            fresh = rows
-        enriched = enrich(fresh, config, state=state, **enrich_options).persist()
+        fresh = one_per_arrival(rows if state is None else _since(rows, state))
+        enriched = enrich(fresh, config, sizing=rows, state=state, **enrich_options).persist()
         write = {
             "alerts": lambda: detect(enriched, config),
             "profiles": lambda: running_profiles(enriched),
@@ -123,7 +125,7 @@ def start_detection(
         if store_dir is not None:
             append(latest_per_alert(detect(enriched, config), "seq"), f"{store_dir}/updates", batch_id)
         write_state(state_after(enriched, state), f"{out_dir}/state", batch_id)
-        for kept in (enriched, state, rows):
+        for kept in (enriched, state):
             if kept is not None:
                 kept.unpersist()
 
