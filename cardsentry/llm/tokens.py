@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cache
 from itertools import filterfalse
 from unicodedata import is_normalized
@@ -23,58 +24,97 @@ from cardsentry.llm.batches import by_bytes, map_text, pieces
 BATCH_BYTES = 2 << 20
 MAX_WORDS = 600_000
 WORDS_AT_ONCE = 4_096
-TAILS = b".,;:!?"
+# A word with marks around it; the tokenizer splits between marks and letters.
+_MARKED = re.compile(rb"([!-/:-@\[-`{-~]*)([A-Za-z\x80-\xff]+)([!-/:-@\[-`{-~]*)")
 
 
 @cache
-def _load(path: str) -> tuple[Tokenizer, Tokenizer | None]:
-    """A tokenizer, and if it drops white space, one for words of composed lower-case letters.
+def _load(path: str) -> tuple[Tokenizer, Tokenizer | None, np.ndarray | None]:
+    """A tokenizer, and if it drops white space and marks word ends, one for lower-case letters, with the ids that end a word.
 
-    Such words pass the normalizer and the split unchanged.  A Spark task has
-    one core, so the tokenizers start no threads of their own.
+    A Spark task has one core, so the tokenizers start no threads of their own.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
+    full, suffix = Tokenizer.from_str(json.dumps(spec)), spec["model"].get("end_of_word_suffix")
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
-    by_word = steps[0].get("behavior") == "Removed" and steps[0].get("invert")
-    letters = json.dumps(spec | {"normalizer": None, "pre_tokenizer": steps[-1]}) if by_word else None
-    return Tokenizer.from_str(json.dumps(spec)), letters and Tokenizer.from_str(letters)
+    if not suffix or steps[0].get("behavior") != "Removed" or not steps[0].get("invert"):
+        return full, None, None
+    by_space = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, steps[-1]]}
+    letters = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": by_space}))
+    last = np.zeros(full.get_vocab_size(), bool)
+    last[[i for token, i in letters.get_vocab().items() if token.endswith(suffix)]] = True
+    return full, letters, last
 
 
 class Encoder:
     """Encodes words in batches and remembers their ids as bytes, or only how many they are."""
 
     def __init__(self, path: str, ids: bool):
-        self.full, self.letters = _load(path)
+        self.full, self.letters, self.last = _load(path)
         self.by_word = self.letters is not None
         self.value = (lambda x: np.array(x, "<u4").tobytes()) if ids else len
+        self.ids = ids
         self.known: dict[bytes, bytes | int] = {}
 
     def _values(self, tokenizer: Tokenizer, words: list[str]) -> list:
         parts = (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
         return [self.value(e.ids) for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
+    def _letter_values(self, words: list[str]) -> list:
+        """Values of words of lower-case letters: encoded as one text, cut after the ids that end a word."""
+        found: list = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at : at + WORDS_AT_ONCE]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = [0, *(np.flatnonzero(self.last[ids]) + 1).tolist()]
+            if len(ends) != len(part) + 1:  # a letter that the vocabulary lacks at the end of a word
+                found += self._values(self.letters, part)
+            elif self.ids:
+                data = ids.tobytes()
+                found += [data[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
+            else:
+                found += [b - a for a, b in zip(ends, ends[1:])]
+        return found
+
     def learn(self, words: set[bytes]) -> None:
-        """Encode words not seen before."""
-        known, whole, stems = self.known, [], {}
+        """Encode words not seen before, apart from the marks around them.
+
+        A word goes to the tokenizer as it is if the normalizer may change more
+        than its case, if it may hold a special token, or if it starts with an
+        apostrophe, which can belong to a contraction.
+        """
+        known, whole = self.known, []
         if len(known) + len(words) > MAX_WORDS:
             known.clear()
+        # Lists of strings rather than tuples: the garbage collector need not follow them.
+        plain, stems, marked, heads, marked_stems, tails = [], [], [], [], [], []
         for word in words:
-            stem = word[:-1] if word[-1] in TAILS else word
-            text = (stem.lower() if stem.isascii() else stem).decode("utf-8", "replace")
-            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-                stems[word] = text, word[len(stem) :]
+            if word.isalpha():  # ASCII letters
+                plain.append(word)
+                stems.append(word.lower().decode())
+            elif (m := _MARKED.fullmatch(word)) and not m[1].endswith(b"'") and b"|" not in word:
+                text = m[2].decode("utf-8", "replace")
+                lower = text.lower()
+                if lower.isalpha() and (text.isascii() or "\u03a3" not in text and is_normalized("NFC", text)):
+                    marked.append(word)
+                    heads.append(m[1])
+                    marked_stems.append(lower)
+                    tails.append(m[3])
+                else:
+                    whole.append(word)
             else:
                 whole.append(word)
-        tails = sorted({tail for _, tail in stems.values()} - {b""})
-        whole += tails
+        whole += {*heads, *tails} - {b""}
         for word, value in zip(whole, self._values(self.full, [w.decode("utf-8", "replace") for w in whole]), strict=True):
             known[word] = value
-        new = list({text for text, _ in stems.values()})
-        found = dict(zip(new, self._values(self.letters, new), strict=True))
-        for word, (text, tail) in stems.items():
-            known[word] = found[text] + known[tail] if tail else found[text]
+        new = list({*stems, *marked_stems})
+        found = dict(zip(new, self._letter_values(new), strict=True))
+        known.update(zip(plain, map(found.__getitem__, stems)))
+        none = b"" if self.ids else 0
+        for word, head, stem, tail in zip(marked, heads, marked_stems, tails):
+            known[word] = (known[head] if head else none) + found[stem] + (known[tail] if tail else none)
 
     def encode(self, texts: list[bytes | None]) -> list[list]:
         """For each text the values to add up; null texts give none."""
