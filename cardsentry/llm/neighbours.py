@@ -26,6 +26,9 @@ LINKS = 16
 CANDIDATES = 48
 BEAM = 96
 
+# A vector divided by its largest component, in steps of 2 ** -40, so that rounding does not tell parallel vectors apart.
+DIRECTION = "transform(vector, x -> cast(floor(x / array_max(transform(vector, y -> abs(y))) * 1099511627776 + 0.5) as bigint))"
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled to length 1, first by their largest component, so that none over- or underflows."""
@@ -120,17 +123,19 @@ def valid_vectors(table: DataFrame, id: str, vector: str) -> DataFrame:
 def build_index(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
     """One row per shard of ``(id, vector)``: its vectors, ids and graph; and the number of shards.
 
-    Of equal vectors the ``k + 1`` smallest ids are kept: no search for ``k``
-    neighbours can return more.
+    Vectors of one direction are equally near to everything and share a node.
+    It keeps their ``k + 1`` smallest ids: no search for ``k`` neighbours can
+    return more.
     """
-    order = Window.partitionBy("vector").orderBy("id")
-    distinct = vectors.distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
+    order = Window.partitionBy("direction").orderBy("id")
+    distinct = vectors.withColumn("direction", F.expr(DIRECTION)).distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
     shards = max(1, round(vectors.count() / SHARD_ROWS))
-    dealt = distinct.select("id", "vector", "n", F.size("vector").alias("dim"), F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"))
+    dealt = distinct.select("id", "vector", "direction", "n", F.size("vector").alias("dim"), F.pmod(F.xxhash64("direction"), F.lit(shards)).cast("int").alias("shard"))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         matrix = np.array(rows["vector"].tolist(), np.float64)
-        nodes, node = np.unique(matrix, axis=0, return_inverse=True)
+        _, first, node = np.unique(np.array(rows["direction"].tolist()), axis=0, return_index=True, return_inverse=True)
+        nodes = matrix[first]
         place = np.random.default_rng(len(nodes)).permutation(len(nodes))
         ids = np.full((len(nodes), k + 1), -1, np.int64)
         has = np.zeros((len(nodes), k + 1), bool)

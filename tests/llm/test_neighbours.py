@@ -42,3 +42,12 @@ def test_fewer_candidates_than_wanted(spark):
     got = neighbours.nearest(table, table.filter("vec_id = 1"), 5).collect()
     assert [(r["rank"], r.vec_id) for r in got] == [(1, 2), (2, 3)]
     assert neighbours.nearest(table.limit(0), table.limit(0), 5).count() == 0
+
+
+def test_parallel_vectors_tie(spark):
+    rng = np.random.default_rng(6)
+    one = rng.normal(size=8)
+    rows = [(i, (one * rng.uniform(0.1, 9)).tolist()) for i in range(40)] + [(100 + i, rng.normal(size=8).tolist()) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.filter("vec_id in (2, 30)"), 5).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
