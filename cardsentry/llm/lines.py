@@ -1,6 +1,6 @@
 """Fuzzy duplicate lines across documents, by MinHash.
 
-Every line of some length gets a signature of its character shingles.  Lines
+Every line gets a signature of its character shingles.  Lines
 that agree in a whole band of the signature are candidates, an exact Jaccard
 similarity of their shingles decides, and a distributed union-find joins the
 pairs; of each component one line is kept.
@@ -26,7 +26,7 @@ from cardsentry.llm.components import components
 
 SHINGLE = 7
 BANDS, ROWS = 12, 4
-MIN_CHARS = 40
+MIN_CHARS = 1
 MIN_SIMILARITY = 0.8
 BATCH_BYTES = 1 << 18
 PART_KEYS = 500_000
@@ -223,16 +223,10 @@ def similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     return pairs.mapInPandas(check, "a long, b long")
 
 
-def duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY, min_chars: int = MIN_CHARS, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Lines that repeat another line: ``id, line, kept_id, kept_line``.
-
-    Lines count from 0.  The kept line is the first of its component in the
-    order of the table; lines under ``min_chars`` characters never count as
-    repeats.  Rows without an id or text are left out, and rows that share an
-    id are one document.
-    """
-    source = documents.filter(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
-    source = source.filter(F.length("text") >= max(min_chars, SHINGLE)).withColumn("line", F.monotonically_increasing_id())
+def _repeats(documents: DataFrame, min_similarity: float, min_chars: int, id: str, text: str) -> DataFrame:
+    """``id, row, line, kept_id, kept_line``, where ``row`` is a hash of the text that tells rows of one id apart."""
+    source = documents.filter(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.xxhash64(text).alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
+    source = source.filter((F.length("text") >= min_chars) & F.col("text").rlike("\\S")).withColumn("line", F.monotonically_increasing_id())
     lines = write_text(source.withColumn("h", F.xxhash64("text")).withColumn("g", F.xxhash64("text", F.lit(1))), "lines")
 
     # Copies first: 128 bits of hash tell them, and they need no comparison.
@@ -241,6 +235,7 @@ def duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     firsts = write_text(firsts, "firsts")
     copies = write_text(lines.select("line", "h", "g").join(firsts, ["h", "g"]).filter("line <> first").select("line", "first"), "copies")
     originals = lines.select("line", "text").join(copies.select("line"), "line", "left_anti")
+    originals = originals.filter(F.length("text") >= SHINGLE)
     found = write_text(candidates(originals, lines.count()), "candidates")
     pairs = found.filter("not crowded").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     crowds = found.filter("crowded").select(F.col("a").alias("line"), F.col("b").alias("key"))
@@ -253,16 +248,28 @@ def duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
 
     repeats = copies.unionAll(near.filter("node <> component").select("node", "node"))
     repeats = repeats.join(near.withColumnRenamed("node", "first"), "first", "left").select("line", F.coalesce("component", "first").alias("kept"))
-    places = lines.select("line", F.col("id"), "at")
-    kept = places.select(F.col("line").alias("kept"), F.col("id").alias("kept_id"), F.col("at").alias("kept_line"))
-    found = repeats.join(places, "line").join(kept, "kept").filter("not (id = kept_id and at = kept_line)")
-    return found.select(F.col("id").alias(id), F.col("at").alias("line"), "kept_id", "kept_line").distinct()
+    places = lines.select("line", "id", "row", "at")
+    kept = places.select(F.col("line").alias("kept"), F.col("id").alias("kept_id"), F.col("row").alias("kept_row"), F.col("at").alias("kept_line"))
+    found = repeats.join(places, "line").join(kept, "kept").filter("not (id = kept_id and row = kept_row and at = kept_line)")
+    return found.select("id", "row", F.col("at").alias("line"), "kept_id", "kept_line").distinct()
+
+
+def duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY, min_chars: int = MIN_CHARS, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Lines that repeat another line: ``id, line, kept_id, kept_line``.
+
+    Lines count from 0.  The kept line is the first of its component in the
+    order of the table.  Exact copies count from ``min_chars`` characters on,
+    similar lines from the length of a shingle; blank lines never do.  Rows
+    without an id or text are left out.  A row that occurs more than once
+    repeats nothing of itself.
+    """
+    return _repeats(documents, min_similarity, min_chars, id, text).drop("row").withColumnRenamed("id", id).distinct()
 
 
 def without_duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SIMILARITY, min_chars: int = MIN_CHARS, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without their repeated lines; those of which nothing is left go."""
-    found = duplicate_lines(documents, min_similarity, min_chars, id, text)
-    removed = found.groupBy(id).agg(F.collect_list("line").alias("_removed"))
+    found = _repeats(documents, min_similarity, min_chars, id, text)
+    removed = found.groupBy("id", "row").agg(F.collect_list("line").alias("_removed"))
 
     @F.pandas_udf("string")
     def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
@@ -274,5 +281,6 @@ def without_duplicate_lines(documents: DataFrame, min_similarity: float = MIN_SI
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = documents.join(removed, id, "left").withColumn(text, rest(text, "_removed"))
+    same = (F.col(f"d.{id}") == F.col("r.id")) & (F.xxhash64(f"d.{text}") == F.col("r.row"))
+    joined = documents.alias("d").join(removed.alias("r"), same, "left").select("d.*", "_removed").withColumn(text, rest(text, "_removed"))
     return joined.filter(F.col("_removed").isNull() | (F.trim(F.regexp_replace(text, "\\s+", " ")) != "")).select(*documents.columns)

@@ -30,7 +30,7 @@ def test_components_equal_brute_force(spark, monkeypatch):
     table = spark.createDataFrame(rows, "doc_id long, text string, line string").coalesce(1)
     got = {(r.doc_id, r.line): (r.kept_id, r.kept_line) for r in m.duplicate_lines(table).collect()}
 
-    every = [((i, k), x) for i, t, _ in rows if i is not None for k, x in enumerate((t or "").split("\n")) if len(x) >= 40]
+    every = [((i, k), x) for i, t, _ in rows if i is not None for k, x in enumerate((t or "").split("\n")) if x.strip()]
     root = {place: place for place, _ in every}
     links = [(p, q) for n, (p, x) in enumerate(every) for q, y in every[:n] if jaccard(x, y) >= 0.8]
     for _ in range(12):
@@ -49,6 +49,13 @@ def test_one_line_of_each_stays(spark):
     assert got == sorted([("1", f"{long}\nown text")] * 2 + [("2", "head"), ("4", ""), ("5", None), ("None", long)], key=lambda x: (x[0], x[1] or ""))
 
 
+def test_short_copies_and_rows_of_one_id(spark):
+    rows = [(1, "Yes.\n\nonly here"), (1, "No.\nYes."), (2, "Yes.\n\nNo.\nfresh"), (3, "ok")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, r.text) for r in m.without_duplicate_lines(table).collect())
+    assert got == [(1, "No."), (1, "Yes.\n\nonly here"), (2, "\nfresh"), (3, "ok")]
+
+
 def test_many_variants_of_one_line(spark):
     """A group far larger than any band's direct comparisons still ends as one component."""
     rng = random.Random(7)
