@@ -24,15 +24,37 @@ def batch_dir(spark: SparkSession, path: str, batch_id: int) -> str:
     return f"{path}/query={_query_id(spark)}/batch={batch_id}"
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, none if the folder above is missing."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(top)
+    return [status.getPath().toString() for status in found or []]
+
+
+def written_batches(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """Folder, query and number of every micro-batch written to ``path``."""
+    found = []
+    for done in folders(spark, f"{path}/query=*/batch=*"):
+        query, batch = done.rsplit("/query=", 1)[1].split("/batch=")
+        found.append((done, query, int(batch)))
+    return found
+
+
 def last_batch_dirs(spark: SparkSession, path: str) -> list[str]:
     """What each query wrote to ``path`` in its last micro-batch."""
-    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/query=*/batch=*")
-    found = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(top)
-    last: dict[str, int] = {}
-    for status in found or []:
-        query, batch = status.getPath().toString().rsplit("/batch=", 1)
-        last[query] = max(last.get(query, -1), int(batch))
-    return [f"{query}/batch={batch}" for query, batch in last.items()]
+    last: dict[str, tuple[int, str]] = {}
+    for done, query, batch in written_batches(spark, path):
+        last[query] = max(last.get(query, (-1, "")), (batch, done))
+    return [done for _, done in last.values()]
+
+
+def move_into_place(spark: SparkSession, part: str, done: str) -> None:
+    """Move a finished folder to its final name in one step."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to_path(part).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(to_path(done).getParent())
+    if not files.rename(to_path(part), to_path(done)):
+        raise OSError(f"could not move {part} to {done}")
 
 
 def append(df: DataFrame, path: str, batch_id: int) -> None:
@@ -43,11 +65,7 @@ def append(df: DataFrame, path: str, batch_id: int) -> None:
         return
     part = f"{path}/_writing/{uuid.uuid4().hex}"
     df.write.parquet(part)
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files.mkdirs(to_path(done).getParent())
-    if not files.rename(to_path(part), to_path(done)):
-        raise OSError(f"could not move {part} to {done}")
+    move_into_place(spark, part, done)
 
 
 def is_other_batch(spark: SparkSession, batch_id: int) -> Column:
@@ -55,9 +73,9 @@ def is_other_batch(spark: SparkSession, batch_id: int) -> Column:
     return (F.col("query") != _query_id(spark)) | (F.col("batch") != batch_id)
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row written, with the ``query`` and ``batch`` that wrote it."""
-    return spark.read.schema(with_batch(schema)).parquet(path)
+def read_appended(spark: SparkSession, path: str, schema: T.StructType, batches: list[str] | None = None) -> DataFrame:
+    """Every row written, or those of some batches' folders, with the ``query`` and ``batch`` that wrote it."""
+    return spark.read.schema(with_batch(schema)).option("basePath", path).parquet(*(batches or [path]))
 
 
 def with_batch(schema: T.StructType) -> T.StructType:

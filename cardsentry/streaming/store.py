@@ -5,15 +5,15 @@ and a new group starts again from the earliest message.  Each micro-batch
 
 - quarantines invalid messages,
 - appends the batch's upserts (largest ``seq`` per alert id) to the store's
-  update log, and
-- with ``with_counts``, appends reason-count deltas: +1 for each upserted row's reason, -1 for the
-  reason of the row it replaces.  Replaced rows are found with a semi-join on
-  the batch's ids, so no batch re-aggregates the whole store; counts at any point are the base store's
-  counts plus the deltas so far.
-
-The store is the base table overlaid with the update log: per alert id the
-update with the largest ``seq`` wins over the base row.  A replayed batch is
-written once.
+  update log, which is folded into the stored table from time to time (see
+  :mod:`cardsentry.streaming.alert_table`), and
+- with ``with_counts``, appends reason-count deltas: +1 for the reason of each row that
+  an upsert puts into the store, -1 for that of the row it replaces.  Replaced rows are
+  looked up by id, so no batch re-aggregates the whole store; counts at any point are
+  the first table's counts plus the deltas so far.
+
+Per alert id the message with the largest ``seq`` wins over all others and over
+the row that was there before.  A replayed batch is written once.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from cardsentry.sources.alerts import (
     read_alert_store,
     valid_messages,
 )
-from cardsentry.streaming.sinks import append, is_other_batch, path_exists, read_appended, with_batch
+from cardsentry.streaming.alert_table import fold_updates, read_alert_table
+from cardsentry.streaming.sinks import append, path_exists, read_appended, with_batch
 
 DELTAS = T.StructType([
     T.StructField("alert_id", T.StringType()),
@@ -45,51 +46,29 @@ def group_checkpoint(root: str, group: str) -> str:
     return f"{root}/groups/{group}/checkpoint"
 
 
-def _overlay(base: DataFrame, ups: DataFrame | None) -> DataFrame:
-    base = base.select(*ALERT_COLUMNS, F.lit(0).alias("_rank"), F.lit(None).cast("long").alias("seq"))
-    if ups is None:
-        return base.select(*ALERT_COLUMNS)
-    both = base.unionByName(ups.select(*ALERT_COLUMNS, "seq").withColumn("_rank", F.lit(1)))
-    order = F.struct(F.col("_rank"), F.coalesce(F.col("seq"), F.lit(0)))
-    payload = F.struct(*[c for c in ALERT_COLUMNS if c != "alert_id"])
-    best = both.groupBy("alert_id").agg(F.max_by(payload, order).alias("_r"))
-    return best.select("alert_id", "_r.*")
-
-
-def _updates(spark: SparkSession, store_dir: str, without_batch: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, f"{store_dir}/updates"):
-        return None
-    ups = read_appended(spark, f"{store_dir}/updates", ALERT_WITH_SEQ)
-    if without_batch is not None:
-        ups = ups.where(is_other_batch(spark, without_batch))
-    return ups.drop("query", "batch")
-
-
 def store_view(spark: SparkSession, base_path: str, store_dir: str) -> DataFrame:
-    """The alert store: base rows overlaid with upserts (largest ``seq`` wins)."""
-    return _overlay(read_alert_store(spark, base_path), _updates(spark, store_dir))
+    """The alert store: the table it began with and all upserts so far (largest ``seq`` wins)."""
+    return read_alert_table(spark, base_path, store_dir).select(*ALERT_COLUMNS)
 
 
-def _count_deltas(spark: SparkSession, base_path: str, store_dir: str, ups: DataFrame, batch_id: int) -> DataFrame:
-    """+1 per upserted reason, -1 per reason of the row each upsert replaces."""
-    ids = ups.select("alert_id")
-
-    def only_ids(df):
-        return df.join(ids, "alert_id", "left_semi")
-
-    prior = _updates(spark, store_dir, without_batch=batch_id)
-    replaced = _overlay(
-        only_ids(read_alert_store(spark, base_path)), only_ids(prior) if prior is not None else None
-    )
-    return ups.select("alert_id", "reason", F.lit(1).cast("long").alias("delta")).unionByName(
-        replaced.select("alert_id", "reason", F.lit(-1).cast("long").alias("delta"))
+def _count_deltas(spark: SparkSession, base_path: str, store_dir: str, ups: DataFrame) -> DataFrame:
+    """+1 per reason put into the store, -1 per reason replaced; messages older than what is stored change nothing."""
+    stored = read_alert_table(spark, base_path, store_dir, ids=ups).select(
+        "alert_id", F.struct("reason", "seq").alias("_old")
     )
+    wins = F.col("_old.seq").isNull() | (F.col("seq") > F.col("_old.seq"))
+    changed = ups.join(stored, "alert_id", "left").where(wins)
+    new = F.struct("reason", F.lit(1).cast("long").alias("delta"))
+    old = F.struct(F.col("_old.reason").alias("reason"), F.lit(-1).cast("long").alias("delta"))
+    return changed.select("alert_id", F.inline(F.when(F.col("_old").isNull(), F.array(new)).otherwise(F.array(new, old))))
 
 
 def start_store(
     spark: SparkSession, base_path: str, messages: str, root: str, group: str = "alert-store",
     max_files_per_trigger: int | None = None, available_now: bool = True, with_counts: bool = False,
+    fold_every: int = 100,
 ) -> StreamingQuery:
+    """Store the alerts of a message stream; after every ``fold_every`` micro-batches the table is written anew."""
     store_dir = f"{root}/store"
     stream = read_alert_message_stream(spark, messages, max_files_per_trigger)
 
@@ -98,8 +77,9 @@ def start_store(
         append(quarantined_messages(batch), f"{store_dir}/quarantine", batch_id)
         ups = latest_per_alert(valid_messages(batch), "seq").persist()
         if with_counts:
-            append(_count_deltas(spark, base_path, store_dir, ups, batch_id), f"{store_dir}/count_deltas", batch_id)
+            append(_count_deltas(spark, base_path, store_dir, ups), f"{store_dir}/count_deltas", batch_id)
         append(ups, f"{store_dir}/updates", batch_id)
+        fold_updates(spark, base_path, store_dir, fold_every)
         ups.unpersist()
         batch.unpersist()
 
