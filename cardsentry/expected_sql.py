@@ -68,4 +68,8 @@ def all_queries() -> dict[str, str]:
         "account_alert_rate": ops.ACCOUNT_ALERT_RATE,
         "rekey_alert_store": ops.REKEY_ALERT_STORE,
         "alert_reconciliation": ops.ALERT_RECONCILIATION,
+        "alert_evidence": ops.ALERT_EVIDENCE,
+        "compromised_merchants": ops.COMPROMISED_MERCHANTS,
+        "fraud_features": ops.FRAUD_FEATURES,
+        "partition_health": ops.PARTITION_HEALTH,
     }

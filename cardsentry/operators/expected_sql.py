@@ -538,3 +538,58 @@ SELECT reason, t AS threshold, tp, fp, fn, f1,
   (SELECT f1 FROM scored d WHERE d.reason = s.reason AND d.t = CASE s.reason WHEN 'AMOUNT_ANOMALY' THEN 3 ELSE 60 END) AS default_f1
 FROM scored s QUALIFY row_number() OVER (PARTITION BY reason ORDER BY f1 DESC, t) = 1
 """
+
+ALERT_EVIDENCE = _ENRICHED + """,
+t AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq) = 1)
+SELECT a.*, t.seq, t.amount, t.merchant, t.city, t.country, t.ts,
+  nullif(t.prior_count, 0) AS prior_count, t.prior_mean, t.prior_stddev,
+  CASE WHEN t.prior_stddev > 0 THEN (t.amount - t.prior_mean) / t.prior_stddev WHEN t.prior_count > 0 THEN 0 END AS z,
+  t.prev_city, t.prev_country,
+  trunc(floor((epoch_us(t.ts) - epoch_us(t.prev_ts)) / 1000000) / 60)::BIGINT AS gap_minutes,
+  c.window_start, c.position
+FROM alert_store a LEFT JOIN t ON a.transaction_id = t.transaction_id LEFT JOIN c ON t.seq = c.seq
+"""
+
+# Pairs every first visit with all alerts of its account.
+COMPROMISED_MERCHANTS = f"""
+WITH a AS ({DETECT_ALERTS}),
+v AS ({VALID_TRANSACTIONS}),
+f AS (SELECT account_id, merchant, min(seq) AS seq, arg_min(ts, seq) AS ts FROM v GROUP BY ALL),
+w AS (
+  SELECT f.account_id, merchant, coalesce(bool_or(a.seq > f.seq AND epoch_us(detected_at) < epoch_us(f.ts) + 604800000000), false) AS followed
+  FROM f LEFT JOIN a ON a.account_id = f.account_id GROUP BY ALL),
+m AS (SELECT merchant, count(*) AS accounts, count(*) FILTER (WHERE followed) AS followed FROM w GROUP BY merchant)
+SELECT *, followed / accounts AS rate,
+  followed / accounts / nullif(sum(followed) OVER () / sum(accounts) OVER (), 0) AS lift
+FROM m
+"""
+
+FRAUD_FEATURES = _ENRICHED + r""",
+known AS (
+  SELECT DISTINCT regexp_extract(message, 'txn=([0-9a-f-]{36}) ', 1) AS transaction_id,
+    regexp_extract(message, 'kind=([A-Z]+)', 1) AS kind
+  FROM injection_log WHERE level = 'WARN'
+    AND regexp_full_match(message, 'anomaly injected kind=(AMOUNT|GEO) txn=[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12} account=\S+ [^\r\n]+'))
+SELECT e.seq, e.transaction_id, e.account_id, e.ts, e.amount, e.prior_count, e.prior_mean, e.prior_stddev,
+  avg(e.amount) OVER (PARTITION BY e.account_id ORDER BY e.seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS recent_mean,
+  row_number() OVER (PARTITION BY e.account_id, e.merchant ORDER BY e.seq) - 1 AS merchant_count,
+  row_number() OVER (PARTITION BY e.account_id, e.country ORDER BY e.seq) - 1 AS country_count,
+  floor((epoch_us(e.ts) - epoch_us(e.prev_ts)) / 1000)::BIGINT AS gap_ms, c.position,
+  e.transaction_id IN (SELECT transaction_id FROM known WHERE kind = 'AMOUNT') AS label_amount,
+  e.transaction_id IN (SELECT transaction_id FROM known WHERE kind = 'GEO') AS label_geo
+FROM e LEFT JOIN c ON e.seq = c.seq
+"""
+
+PARTITION_HEALTH = """
+WITH t AS (SELECT DISTINCT seq, ts, account_id FROM card_txns),
+r AS (
+  SELECT partition_id, epoch_us(record_ts) // 3600000000 AS h, account_id,
+    floor((epoch_us(record_ts) - epoch_us(ts)) / 1000)::BIGINT AS delay,
+    floor((epoch_us(record_ts) - lag(epoch_us(record_ts)) OVER (PARTITION BY partition_id ORDER BY record_ts)) / 1000)::BIGINT AS gap
+  FROM txn_records LEFT JOIN t USING (seq))
+SELECT partition_id, to_timestamp(h * 3600) AS hour, count(*) AS records, count(DISTINCT account_id) AS accounts,
+  list_sort(list(delay) FILTER (WHERE delay IS NOT NULL))[(count(delay) + 1) // 2] AS median_delay_ms,
+  list_sort(list(delay) FILTER (WHERE delay IS NOT NULL))[(count(delay) * 99 + 99) // 100] AS p99_delay_ms,
+  max(gap) AS longest_silence_ms
+FROM r GROUP BY partition_id, h
+"""

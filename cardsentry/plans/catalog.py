@@ -453,3 +453,36 @@ def alert_reconciliation(spark, tables_dir):
 
     landed = read_transactions(spark, table(tables_dir, "card_txns"))
     return reconcile_alerts(_store(spark, tables_dir), rules.detect(_enriched(spark, tables_dir), DEFAULTS), landed)
+
+
+def alert_evidence(spark, tables_dir):
+    """Every stored alert with its transaction and the account's history at that moment."""
+    from cardsentry.operators.evidence import alert_evidence as evidence
+
+    return evidence(_store(spark, tables_dir), _enriched(spark, tables_dir))
+
+
+# ------------------------------------------------------ looking into fraud
+
+def compromised_merchants(spark, tables_dir):
+    """Merchants by how often their customers raise an alert within a week of the first visit."""
+    from cardsentry.operators.merchants import compromised_merchants as merchants
+
+    return merchants(_valid(spark, tables_dir), rules.detect(_enriched(spark, tables_dir), DEFAULTS))
+
+
+def fraud_features(spark, tables_dir):
+    """The feature table for fraud models, written and read back."""
+    from cardsentry.operators.feature_table import fraud_features as features
+    from cardsentry.session import materialize
+
+    return materialize(features(_enriched(spark, tables_dir), _labels(spark, tables_dir)), "fraud-features")
+
+
+def partition_health(spark, tables_dir):
+    """Records, delays and the longest silence of every landing partition, hour by hour."""
+    from cardsentry.operators.stream_health import partition_health as health
+    from cardsentry.schemas import STREAM_RECORD
+
+    records = spark.read.schema(STREAM_RECORD).parquet(table(tables_dir, "txn_records"))
+    return health(records, read_transactions(spark, table(tables_dir, "card_txns")))
