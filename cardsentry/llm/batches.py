@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from cardsentry.session import materialize, new_run_dir
 
@@ -77,30 +77,32 @@ def pieces(text: bytes, size: int) -> Iterator[bytes]:
 
 
 def hashed_sample(rows: DataFrame, by: str, limit: int, id: str = "id") -> DataFrame:
-    """At most ``limit`` rows of each value of ``by``, picked by a hash of their id.
+    """At most ``limit`` distinct rows of each value of ``by``, picked by a hash of their id.
 
     ``by`` has few values.  A threshold on the hash leaves about twice the
-    wanted rows before they are ranked, however large the table is.
+    wanted rows before they are ranked, however large the table is; where most
+    rows are repeats, it leaves fewer.
     """
     span = 1 << 30
     counts = rows.groupBy(by).agg(F.count("*").alias("_n"))
     near = rows.join(F.broadcast(counts), by).withColumn("_place", F.pmod(F.xxhash64(id), F.lit(span)))
-    near = near.filter(F.col("_place") * F.col("_n") < 2.0 * limit * span)
+    near = near.filter(F.col("_place") * F.col("_n") < 2.0 * limit * span).dropDuplicates(rows.columns)
     rank = F.row_number().over(Window.partitionBy(by).orderBy("_place", id))
     return near.withColumn("_rank", rank).filter(F.col("_rank") <= limit).select(*rows.columns)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, most: int, size: Column | None = None) -> DataFrame:
     """``label, text`` of a bounded number of labelled documents, for fitting a model on the driver.
 
     ``documents`` has ``id, text``, ``labels`` has ``id, label`` with labels 0
     and 1.  Of each label at most half of ``max_documents`` are taken, in the
-    order of a hash of their id, and only as long as their texts together stay
-    within half of ``max_bytes``; texts are taken whole or not at all.
+    order of a hash of their id, and only as long as their texts' ``size``
+    (bytes, if not given) together stays within half of ``most``; texts are
+    taken whole or not at all.
     """
     known = labels.filter("id is not null and label in (0, 1)").select("id", F.col("label").cast("int").alias("label")).distinct()
     picked = hashed_sample(known, "label", max_documents // 2)
-    sizes = documents.join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.sum(F.octet_length("text")).alias("size"))
+    sizes = documents.join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.sum(F.octet_length("text") if size is None else size).alias("size"))
     before = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    fits = sizes.withColumn("sum", F.sum("size").over(before)).filter(F.coalesce("sum", F.lit(0)) <= max_bytes // 2)
+    fits = sizes.withColumn("sum", F.sum("size").over(before)).filter(F.coalesce("sum", F.lit(0)) <= most // 2)
     return documents.join(F.broadcast(materialize(fits.select("id", "label"), "sample")), "id").select("label", "text")

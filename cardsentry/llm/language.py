@@ -64,12 +64,12 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarra
 def fit_profiles(labelled: DataFrame, max_documents: int = 5_000, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """Profiles from rows ``(id, text, lang)``; rows without text or language are left out.
 
-    Fitting reads at most ``max_documents`` whole texts of each language,
-    picked by a hash of their id; every language takes part.
+    Fitting reads the whole texts of at most ``max_documents`` ids of each
+    language, picked by a hash; every language takes part.
     """
     labelled = labelled.filter("text is not null and lang is not null")
     picked = hashed_sample(labelled.select("id", "lang"), "lang", max_documents)
-    texts = labelled.select("id", "text").join(F.broadcast(picked), "id").select("lang", "text")
+    texts = labelled.select("id", "lang", "text").join(F.broadcast(picked), ["id", "lang"]).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

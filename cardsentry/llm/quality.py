@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from cardsentry.llm.batches import by_bytes, hashed_sample, map_text
+from cardsentry.llm.batches import by_bytes, labelled_sample, map_text
 
 OWN = 9
 FEATURES = 3 * OWN + 3
@@ -131,14 +131,15 @@ def fit_lines(lines: Lines, label: np.ndarray, rounds: int = 200, penalty: float
     return LineField(theta[:FEATURES], theta[FEATURES:].reshape(2, 2))
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 4_000) -> LineField:
+def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_lines: int = 400_000) -> LineField:
     """Fit on whole texts of ``documents (id, text)`` with ``labels (id, label)`` of 0 and 1.
 
-    Of each label at most half of ``max_documents`` are used, picked by a hash
-    of their id.  Without labelled documents every line is as likely good as bad.
+    Of each label at most half of ``max_documents`` with half of ``max_lines``
+    are used, picked by a hash of their id; that bounds what reaches the
+    driver.  Without labelled documents every line is as likely good as bad.
     """
-    labels = labels.filter("id is not null and label in (0, 1)").select("id", F.col("label").cast("int").alias("label"))
-    picked = F.broadcast(hashed_sample(labels, "label", max_documents // 2))
+    lines_of = F.coalesce(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))), F.lit(0)) + 1
+    sample = labelled_sample(documents, labels, max_documents, max_lines, lines_of)
 
     def make():
         def describe(texts):
@@ -147,7 +148,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 4_000) ->
 
         return describe
 
-    rows = map_text(documents.join(picked, "id").select("label", "text"), "text", "features binary, length binary", make).collect()
+    rows = map_text(sample, "text", "features binary, length binary", make).collect()
     if not rows:
         return LineField(np.zeros(FEATURES), np.zeros((2, 2)))
     features = np.concatenate([np.frombuffer(r.features, np.float32).reshape(-1, FEATURES) for r in rows])

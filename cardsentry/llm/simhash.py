@@ -29,6 +29,7 @@ SHARD_ROWS = 2_000  # wanted fingerprints in a shard
 TASK_ROWS = 50_000  # a larger shard is cut into slices, compared pair by pair
 FRONTIER = 1 << 21  # (probe, node) pairs in memory at once
 WORDS_AT_ONCE = 200_000
+NO_ID = 1 << 62  # nodes from here on stand for fingerprints without any id
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -153,19 +154,30 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     return cut.groupBy("shard", "s", "t").applyInPandas(link, "a long, b long")
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int, id: str, text: str) -> DataFrame:
+    """``id, digest, fp, component_id`` of every row; the digest tells texts apart that share an id."""
+    rows = documents.select(F.col(id).alias("id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    table = materialize(fingerprints(rows, shingle_words), "fingerprints")
+    # A fingerprint without any id still links others, under a number above all ids.
+    stand_in = F.lit(2 * NO_ID - 1) - F.monotonically_increasing_id()
+    distinct = table.groupBy("fp").agg(F.min("id").alias("id")).select("fp", F.coalesce("id", stand_in).alias("id"))
+    distinct = materialize(distinct, "distinct-fingerprints")
+    roots = components(near_fingerprints(distinct, max_bits))
+    component = F.coalesce("component", "id")
+    groups = distinct.join(roots, distinct.id == roots.node, "left").select("fp", F.when(component < NO_ID, component).alias("component_id"))
+    return table.join(groups, "fp").select("id", "digest", "fp", "component_id")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's fingerprint and component: ``id, fingerprint, component_id``.
 
     ``component_id`` is the smallest id reachable over links, the document's
-    own included.  Documents without words have fingerprint zero and are linked
-    like any other.  Rows that share an id keep a row each; a null id gets its
-    group's component, or null if the whole group has no id.
+    own included.  Ids are below 2 ** 62.  Documents without words have
+    fingerprint zero and are linked like any other, and so are rows without an
+    id: they get their group's component, or null if nothing in it has an id.
+    Rows that share an id keep a row each.
     """
-    table = materialize(fingerprints(documents.select(F.col(id).alias("id"), F.col(text).alias("text")), shingle_words), "fingerprints")
-    distinct = table.groupBy("fp").agg(F.min("id").alias("id"))
-    roots = components(near_fingerprints(distinct.filter("id is not null"), max_bits))
-    groups = distinct.join(roots, distinct.id == roots.node, "left").select("fp", F.coalesce("component", "id").alias("component_id"))
-    return table.join(groups, "fp").select(
+    return _grouped(documents, shingle_words, max_bits, id, text).select(
         F.col("id").alias(id), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -173,8 +185,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the smallest id of each component.
 
-    Rows without an id stay, as do repeated rows of an id that is kept.
+    Rows without an id stay, as do repeated rows of an id that is kept.  Of rows
+    that share an id but not a text, only those go that are near-duplicates.
     """
-    found = near_duplicates(documents, shingle_words, max_bits, id, text)
-    copies = found.filter(F.col(id) != F.col("component_id")).select(id)
-    return documents.join(copies, id, "left_anti")
+    found = _grouped(documents, shingle_words, max_bits, id, text)
+    copies = found.filter("id <> component_id").select("id", "digest")
+    same = (documents[id] == copies["id"]) & (F.xxhash64(documents[text]) == copies["digest"])
+    return documents.join(copies, same, "left_anti")

@@ -44,6 +44,17 @@ def test_without_labels_nothing_is_rejected(spark):
     assert m.score(documents, m.fit(documents, labels)).first().predicted == 1
 
 
+def test_fitting_reads_a_bounded_number_of_lines(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(m, "fit_lines", lambda lines, label: seen.append((len(label), len(lines.length))))
+    # 400 rows of one id, and documents of 100 lines each.
+    documents = spark.createDataFrame([(0, "a")] * 400 + [(i, "b\n" * 99) for i in range(1, 40)], "id long, text string")
+    labels = spark.createDataFrame([(0, 0)] * 400 + [(i, 1) for i in range(1, 40)], "id long, label int")
+    m.fit(documents, labels)
+    m.fit(documents, labels, max_lines=2_000)
+    assert seen == [(439, 4_300), (410, 1_400)]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cardsentry.llm import simhash
 from cardsentry.llm.components import components
@@ -80,3 +81,17 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d"), (2, "a b c d"), (None, "no id"), (3, "other words here now"), (3, "other words here now")]
     kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "3", "3", "None"]
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    # Three made-up fingerprints, each two bits from the next; only the outer ones have an id.
+    monkeypatch.setattr(simhash, "fingerprints", lambda rows, _: rows.withColumn("fp", F.col("text").cast("long")))
+    rows = [(1, "0"), (None, "3"), (7, "15"), (None, "4080"), (None, "4080")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), max_bits=2).collect()
+    assert sorted((r.fingerprint[-3:], r.component_id) for r in got) == [("000", 1), ("003", 1), ("00f", 1), ("ff0", None), ("ff0", None)]
+
+
+def test_only_the_copy_goes_of_rows_that_share_an_id(spark):
+    rows = [(1, "a b c d"), (4, "a b c d"), (4, "nothing like the others"), (4, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d"), (4, "nothing like the others"), (4, None)]
