@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, from navigable small-world graphs.
 
-Vectors are dealt into shards of a few thousand.  Each shard holds a
+Vectors are dealt into shards of some ten thousand.  Each shard holds a
 hierarchical graph as flat neighbour arrays: every node links to near nodes in
 different directions, and each higher layer keeps about one node in sixteen.
 A search walks the layers from the top with a beam of candidates, and the
@@ -12,15 +12,14 @@ Equal vectors are one node, which stands for the smallest of their ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cardsentry.session import materialize
 
-SHARD_ROWS = 4_096
+SHARD_ROWS = 32_768
+GROUP_ROWS = 16_384  # queries that one task takes to a shard
 BLOCK_ROWS = 512
 LINKS = 16
 CANDIDATES = 48
@@ -159,27 +158,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str = "vec_i
     """
     index, shards = build_index(valid_vectors(vectors, id, vector), k)
     wanted = valid_vectors(queries, id, vector).distinct()
-    blocks = max(1, round(wanted.count() / BLOCK_ROWS))
-    wanted = wanted.groupBy(F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-    wanted = wanted.agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    visits = wanted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                nodes = np.frombuffer(row.nodes).reshape(-1, row.dim)
-                ids, has = np.frombuffer(row.ids, np.int64).reshape(-1, k + 1), np.frombuffer(row.has, bool).reshape(-1, k + 1)
-                links, sizes = np.frombuffer(row.links, np.int32).reshape(-1, 2 * LINKS), np.frombuffer(row.sizes, np.int64)
-                own = np.array([q["id"] for q in row.queries], np.int64)
-                asked = np.array([q["vector"] for q in row.queries], np.float64)
+    groups = max(1, round(wanted.count() / GROUP_ROWS))
+    spread = wanted.select("*", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part"))
+    visits = spread.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    index = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+
+    def search(asked_rows: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"query_id": np.array([], np.int64), "vec_id": np.array([], np.int64), "score": np.array([], np.float64)})]
+        for row in graph.itertuples() if len(asked_rows) else ():
+            nodes = np.frombuffer(row.nodes).reshape(-1, row.dim)
+            ids, has = np.frombuffer(row.ids, np.int64).reshape(-1, k + 1), np.frombuffer(row.has, bool).reshape(-1, k + 1)
+            links, sizes = np.frombuffer(row.links, np.int32).reshape(-1, 2 * LINKS), np.frombuffer(row.sizes, np.int64)
+            units = unit(nodes)
+            for start in range(0, len(asked_rows), BLOCK_ROWS):
+                block = asked_rows.iloc[start : start + BLOCK_ROWS]
+                own, asked = block["id"].to_numpy(np.int64), np.array(block["vector"].tolist(), np.float64)
                 found = search_graph(nodes, links, sizes, asked, k + 1)
-                score = np.einsum("qbd,qd->qb", unit(nodes)[found], unit(asked))
+                score = np.einsum("qbd,qd->qb", units[found], unit(asked))
                 keep = (found >= 0)[:, :, None] & has[found] & (ids[found] != own[:, None, None])
                 q, at, _ = np.nonzero(keep)
                 rows = pd.DataFrame({"query_id": own[q], "vec_id": ids[found][keep], "score": np.clip(score[q, at], -1, 1)})
-                yield rows.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+                parts.append(rows.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k))
+        return pd.concat(parts)
 
-    found = visits.join(index, ["dim", "shard"]).mapInPandas(search, "query_id long, vec_id long, score double")
+    # Each shard meets its queries in a grouped task: a join could send the queries, once for every shard, to all machines.
+    keys = ["dim", "shard", "part"]
+    found = visits.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

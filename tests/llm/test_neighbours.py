@@ -51,3 +51,12 @@ def test_parallel_vectors_tie(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = neighbours.nearest(table, table.filter("vec_id in (2, 30)"), 5).orderBy("query_id", "rank").collect()
     assert [r.vec_id for r in got] == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
+def test_queries_are_not_sent_to_every_machine(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 10)
+    rng = np.random.default_rng(7)
+    table = spark.createDataFrame(list(enumerate(rng.normal(size=(300, 8)).tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.filter("vec_id % 3 = 0"), 5)
+    assert len(got.collect()) == 500
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
