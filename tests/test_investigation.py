@@ -48,6 +48,17 @@ def test_features_equal_a_plain_loop_for_any_block_length(history, no_labels, bl
         assert not found.label_amount and not found.label_geo
 
 
+def test_features_are_worked_out_where_the_history_lies(history, no_labels):
+    _, table = history
+    whole = fraud_features(enrich(table), no_labels)
+    assert "Window" not in whole._jdf.queryExecution().executedPlan().toString()
+
+    def rounded(features):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in features.drop("position").collect())
+
+    assert rounded(fraud_features(enrich(table, max_group_rows=4), no_labels, max_group_rows=11)) == rounded(whole)
+
+
 def test_later_rows_change_no_feature(history, no_labels):
     _, table = history
     whole = fraud_features(enrich(table), no_labels, max_group_rows=7).where("seq < 30")
