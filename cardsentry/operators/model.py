@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.session import materialize
+
 FEATURES = [
     "log_amount", "log_z", "has_history", "country_changed", "fast_country_change",
     "new_country", "log_prior_count",
@@ -23,24 +25,30 @@ def features(enriched: DataFrame) -> DataFrame:
     """Model inputs per transaction; ``new_country`` means no earlier arrival
     of the account came from this country.
 
-    An account's first arrival from each country is found with a combined
-    aggregate and joined back on ``seq``, which is unique, so the whole history
-    of an account counts, however many rows it has."""
-    first = enriched.groupBy("account_id", "country").agg(F.min("seq").alias("seq"))
-    enriched = enriched.join(first.select("seq", F.lit(True).alias("_first")), "seq", "left")
+    The enriched rows are worked on once, where they are, and written.  A
+    country's first row in a block of a cut account may have come up in an
+    earlier block; those rows are few and are looked up afterwards."""
+    in_block = F.row_number().over(Window.partitionBy("account_id", "block", "country").orderBy("seq"))
     gap_us = F.unix_micros("ts") - F.unix_micros("prev_ts")
     changed = F.coalesce(F.col("prev_country") != F.col("country"), F.lit(False))
     z = F.when(F.col("prior_stddev") > 0, (F.col("amount") - F.col("prior_mean")) / F.col("prior_stddev"))
-    return enriched.select(
-        "transaction_id", "account_id", "seq",
+    rows = materialize(enriched.select(
+        "transaction_id", "account_id", "seq", "country", "block", (in_block == 1).alias("_first"),
         F.log1p(F.abs("amount")).alias("log_amount"),
         F.log1p(F.coalesce(F.abs(z), F.lit(0.0))).alias("log_z"),
         (F.col("prior_count") > 0).cast("double").alias("has_history"),
         changed.cast("double").alias("country_changed"),
         (changed & (gap_us < F.lit(3_600_000_000))).cast("double").alias("fast_country_change"),
-        (F.col("_first").isNotNull() & (F.col("prior_count") > 0)).cast("double").alias("new_country"),
         F.log1p(F.coalesce(F.col("prior_count"), F.lit(0))).alias("log_prior_count"),
-    )
+    ), "features")
+    firsts = rows.where("_first").select("account_id", "country", "block", "seq")
+    cut = firsts.join(firsts.where("block > 0").select("account_id").distinct(), "account_id", "left_semi")
+    earliest = F.min("seq").over(Window.partitionBy("account_id", "country"))
+    again = materialize(cut.withColumn("_earliest", earliest).where("seq > _earliest").select("seq", F.lit(True).alias("_again")), "seen-countries")
+    new = F.col("_first") & F.col("_again").isNull() & (F.col("has_history") > 0)
+    return rows.join(again, "seq", "left").select("transaction_id", "account_id", "seq", *[
+        new.cast("double").alias(c) if c == "new_country" else F.col(c) for c in FEATURES
+    ])
 
 
 def train(feats: DataFrame, labels: DataFrame):

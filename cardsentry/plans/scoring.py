@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators.model import features, model_version, score, train
-from cardsentry.session import materialize
 from cardsentry.sources.avro import FRAUD_SCORE_AVRO, write_avro
 
 
@@ -18,7 +17,7 @@ def run_scoring(spark: SparkSession, enriched: DataFrame, labels: DataFrame, out
     One score per distinct transaction id: a re-sent transaction keeps the
     score of its first arrival.
     """
-    feats = materialize(features(enriched), "features")
+    feats = features(enriched)
     model = train(feats, labels)
     version = model_version(model)
     model.write().save(f"{out_dir}/model/{version}")

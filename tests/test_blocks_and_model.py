@@ -65,3 +65,8 @@ def test_buckets_hold_whole_accounts_in_arrival_order(spark, sf0001, tmp_path):
     rows = sorted(rows.collect(), key=lambda r: (r.file, r.at))
     for a, b in itertools.pairwise(rows):
         assert a.file != b.file or (a.account_id, a.seq) < (b.account_id, b.seq)
+
+
+def test_model_features_enrich_once(spark, sf0001):
+    valid = load_valid_transactions(spark, f"{sf0001}/card_txns.parquet")
+    assert "Window" not in features(enrich(valid, max_group_rows=20))._jdf.queryExecution().executedPlan().toString()
