@@ -73,7 +73,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = F.concat_ws(":", F.lit("urn:page"), *place, F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     warc.write_archives(pages.select(name.alias("name"), F.col("page_id").alias("order"), "url", "html"), path, segment_bytes=1 << 14)
     number = lambda c: F.expr(f"try_cast(substring_index({c}, ':', -1) as long)")
-    return warc.read_payloads(spark, path).select(
+    return warc.read_payloads(spark, path, payloads=False).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "complete"
     )
 

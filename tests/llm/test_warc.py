@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+from pyspark.sql import functions as F
+
 from cardsentry.llm import queries, warc
 
 # Made-up pages, some of which look like parts of an archive.
@@ -57,3 +59,27 @@ def test_pages_without_an_id_of_their_own_stay_apart(spark, tmp_path):
     assert sorted((str(r.page_id), r.payload_digest) for r in got) == sorted((str(i), digest(h)) for i, _, h in rows)
     assert all(r.complete for r in got)
     assert sorted((str(r.page_id), r.refers_to) for r in got if r.record_type == "revisit") == [("7", 7), ("None", 8)]
+
+
+def test_archives_are_even_whatever_files_pages_came_from(spark, tmp_path):
+    """Pages of one file are dealt into many archives, since one task reads an archive."""
+    html = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: F.sha2(F.concat_ws(":", "id", i), 256)))
+    rows = spark.range(2_000).select(F.concat(F.lit("urn:p:"), "id").alias("name"), F.col("id").alias("order"), F.lit(None).cast("string").alias("url"), html.alias("html"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "pages"))
+    warc.write_archives(spark.read.parquet(str(tmp_path / "pages")), str(tmp_path / "a"))
+    sizes = [f.stat().st_size for f in (tmp_path / "a").glob("part-*")]
+    assert len(sizes) >= 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    got = warc.read_payloads(spark, str(tmp_path / "a"))
+    assert got.filter("complete and record_type = 'response' and payload_bytes = octet_length(payload)").count() == 2_000
+    bare = warc.read_payloads(spark, str(tmp_path / "a"), payloads=False)
+    assert bare.drop("payload").exceptAll(got.drop("payload")).count() == 0 and bare.filter("complete and payload is null").count() == 2_000
+
+
+def test_records_written_twice_and_torn_ones(spark, tmp_path):
+    body = lambda x: b"HTTP/1.1 200 OK\r\n\r\n" + x  # made-up records
+    long = [warc._record("response", "c", {"WARC-Segment-Number": 1}, body(b"ab")), warc._record("continuation", "c:2", {"WARC-Segment-Origin-ID": "<c>", "WARC-Segment-Number": 2, "WARC-Segment-Total-Length": 23}, b"cd")]
+    torn = warc._record("response", "d", {"WARC-Segment-Number": 1, "WARC-Payload-Digest": "sha1:OTHER"}, body(b"ab"))
+    records = [warc._record("response", "a", {}, body(b"x"))] * 2 + [warc._record("response", "b", {}, body(b"x")), warc._record("response", "b", {}, body(b"y"))] + long * 2 + [torn]
+    (tmp_path / "a.warc").write_bytes(b"".join(r + warc.END for r in records))
+    got = {r.record_id: (r.payload, r.complete) for r in warc.read_payloads(spark, str(tmp_path / "a.warc")).collect()}
+    assert (got["a"], got["c"], got["b"][1], got["d"][1]) == ((b"x", True), (b"abcd", True), False, False)
