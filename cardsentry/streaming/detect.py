@@ -49,6 +49,20 @@ UPDATE = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("position", T.LongType()),
 ])
 OUTPUTS = ("alerts", "profiles", "velocity", "velocity_alerts", "late")
+# Enriched columns that the accounts' state is made from, and those that an output reads besides.
+# Only these are worked out and kept of a micro-batch.
+FOR_STATE = (
+    "account_id", "city", "country", "ts", "seq", "txn_count", "total_amount", "avg_amount", "sum_squared_diff",
+    "stream_time", "window_start", "late", "position",
+)
+FOR_OUTPUT = {
+    "alerts": ("transaction_id", "amount", "prior_count", "prior_mean", "prior_stddev", "prev_city", "prev_country", "prev_ts"),
+    "profiles": ("stddev",),
+    "velocity": ("transaction_id", "window_end"),
+    "velocity_alerts": ("transaction_id",),
+    "merged_velocity_alerts": ("transaction_id",),
+    "late": ("transaction_id", "window_end"),
+}
 # Arrivals this far apart in ``seq`` belong to different commit intervals: about half a minute.
 COMMIT_INTERVAL = 3_840_000_000
 
@@ -97,9 +111,13 @@ def start_detection(
     """Run detection over the landing folder ``source``, in which accounts' rows arrive in ``seq`` order.
 
     With ``store_dir`` the alerts are also upserted into an alert store there
-    (the latest ``seq`` wins per alert id), as the detection service does.
+    (the latest ``seq`` wins per alert id), as the detection service does; the
+    ``alerts`` output is then written in any case.
     ``enrich_options`` are those of the batch enrichment.
     """
+    outputs = tuple(outputs) if store_dir is None or "alerts" in outputs else ("alerts", *outputs)
+    columns = dict.fromkeys([*FOR_STATE, *(c for name in outputs for c in FOR_OUTPUT[name])])
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Read back by the caller's own session, which plans adaptively; a stream's does not.
         landed = new_run_dir(spark, "micro-batch")
@@ -109,7 +127,7 @@ def start_detection(
         if state is not None:
             state = state.join(rows.select("account_id"), "account_id", "left_semi").persist()
         fresh = one_per_arrival(rows if state is None else _since(rows, state))
-        enriched = enrich(fresh, config, sizing=rows, state=state, **enrich_options).persist()
+        enriched = enrich(fresh, config, sizing=rows, state=state, **enrich_options).select(*columns).persist()
         write = {
             "alerts": lambda: detect(enriched, config),
             "profiles": lambda: running_profiles(enriched),
