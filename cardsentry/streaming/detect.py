@@ -111,8 +111,8 @@ def start_detection(
     """Run detection over the landing folder ``source``, in which accounts' rows arrive in ``seq`` order.
 
     With ``store_dir`` the alerts are also upserted into an alert store there
-    (the latest ``seq`` wins per alert id), as the detection service does; the
-    ``alerts`` output is then written in any case.
+    (the latest ``seq`` wins per alert id), as the detection service does; they
+    are read back from the ``alerts`` output, which is then written in any case.
     ``enrich_options`` are those of the batch enrichment.
     """
     outputs = tuple(outputs) if store_dir is None or "alerts" in outputs else ("alerts", *outputs)
@@ -141,7 +141,8 @@ def start_detection(
             else:
                 append(write[name](), f"{out_dir}/{name}", batch_id)
         if store_dir is not None:
-            append(latest_per_alert(detect(enriched, config), "seq"), f"{store_dir}/updates", batch_id)
+            alerts = spark.read.schema(ALERT_WITH_SEQ).parquet(batch_dir(spark, f"{out_dir}/alerts", batch_id))
+            append(latest_per_alert(alerts, "seq"), f"{store_dir}/updates", batch_id)
         write_state(state_after(enriched, state), f"{out_dir}/state", batch_id)
         for kept in (enriched, state):
             if kept is not None:

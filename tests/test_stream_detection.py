@@ -82,3 +82,13 @@ def test_state_is_written_whole_now_and_then(spark, monkeypatch):
     query.awaitTermination()
     got = {r.seq: round(r.stddev, 6) for r in detect.read_profiles(spark, f"{run}/out").collect()}
     assert got == {r.seq: round(r.stddev, 6) for r in enrich(history, CONFIG).collect()}
+
+
+def test_store_holds_the_alerts_that_were_published(spark):
+    """Alerts that carry the time of detection are worked out once, so the store has the time that was published."""
+    run, config = new_run_dir(spark, "test-store"), DetectionConfig(velocity_threshold=3, window_minutes=1, velocity_detected_at="wall_clock")
+    land(txns(spark, SPEC), run, 0, 20)
+    query = detect.start_detection(spark, f"{run}/landing", f"{run}/out", f"{run}/checkpoint", config, store_dir=f"{run}/store", outputs=("alerts",))
+    query.awaitTermination()
+    published = {r.alert_id: r.detected_at for r in detect.read_alerts(spark, f"{run}/out").collect()}
+    assert published and {r.alert_id: r.detected_at for r in detect.read_store_updates(spark, f"{run}/store").collect()} == published
