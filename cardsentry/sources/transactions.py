@@ -10,6 +10,9 @@ separate arrivals.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +30,27 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_transaction_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of transactions, with the fixed schema."""
+    return _landing_stream(spark, path, max_files_per_trigger).select(*TRANSACTION_COLUMNS)
+
+
+def _landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(TRANSACTION)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select(*TRANSACTION_COLUMNS)
+    return reader.parquet(path)
+
+
+def read_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of the ``file`` every transaction is in, which reads none of their columns."""
+    return _landing_stream(spark, path, max_files_per_trigger).select(F.col("_metadata.file_path").alias("file"))
+
+
+def read_landed(spark: SparkSession, path: str, files: list[str]) -> DataFrame:
+    """Transactions of some ``files`` of the landing folder ``path``, named as :func:`read_landed_files` does."""
+    if not files:
+        return spark.createDataFrame([], TRANSACTION)
+    names = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(file)) for file in files]  # readers take names for patterns
+    return spark.read.schema(TRANSACTION).option("basePath", path).parquet(*names).select(*TRANSACTION_COLUMNS)
 
 
 def is_valid() -> Column:

@@ -29,11 +29,10 @@ from cardsentry.operators.profiles import running_profiles
 from cardsentry.operators.rules import detect, velocity_alerts
 from cardsentry.operators.store import latest_per_alert
 from cardsentry.operators.velocity import late_transactions, window_updates
-from cardsentry.schemas import ALERT, ALERT_WITH_SEQ, PROFILE, TRANSACTION, VELOCITY_COUNT
-from cardsentry.session import new_run_dir
-from cardsentry.sources.transactions import is_valid, one_per_arrival, read_transaction_stream
+from cardsentry.schemas import ALERT, ALERT_WITH_SEQ, PROFILE, VELOCITY_COUNT
+from cardsentry.sources.transactions import is_valid, one_per_arrival, read_landed, read_landed_files
 from cardsentry.streaming.account_state import read_state, write_state
-from cardsentry.streaming.sinks import append, batch_dir, last_batch_dirs, path_exists, read_appended
+from cardsentry.streaming.sinks import append, batch_dir, last_batch_dirs, path_exists, read_appended, written_batches
 
 VELOCITY_ALERT = T.StructType(ALERT_WITH_SEQ.fields + [
     T.StructField("window_start", T.TimestampType()),
@@ -119,14 +118,13 @@ def start_detection(
     columns = dict.fromkeys([*FOR_STATE, *(c for name in outputs for c in FOR_OUTPUT[name])])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Read back by the caller's own session, which plans adaptively; a stream's does not.
-        landed = new_run_dir(spark, "micro-batch")
-        batch.where(is_valid()).write.parquet(landed)
-        rows = spark.read.schema(TRANSACTION).parquet(landed)
+        # Read by the caller's own session, which plans adaptively; a stream's does not.
+        rows = read_landed(spark, source, [r.file for r in batch.distinct().collect()])
         state = read_state(spark, f"{out_dir}/state", batch_id)
         if state is not None:
             state = state.join(rows.select("account_id"), "account_id", "left_semi").persist()
-        fresh = one_per_arrival(rows if state is None else _since(rows, state))
+        valid = rows.where(is_valid())
+        fresh = one_per_arrival(valid if state is None else _since(valid, state))
         enriched = enrich(fresh, config, sizing=rows, state=state, **enrich_options).select(*columns).persist()
         write = {
             "alerts": lambda: detect(enriched, config),
@@ -148,7 +146,7 @@ def start_detection(
             if kept is not None:
                 kept.unpersist()
 
-    stream = read_transaction_stream(spark, source, max_files_per_trigger)
+    stream = read_landed_files(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -159,7 +157,13 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/profiles", PROFILE).drop("query", "batch").distinct()
+    """Every profile update once.
+
+    A query publishes an update once, so only those of several queries over the same stream are compared.
+    """
+    updates = read_appended(spark, f"{out_dir}/profiles", PROFILE).drop("query", "batch")
+    queries = {query for _, query, _ in written_batches(spark, f"{out_dir}/profiles")}
+    return updates.distinct() if len(queries) > 1 else updates
 
 
 def read_velocity_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cardsentry.config import DetectionConfig
 from cardsentry.operators.enrich import ENRICHED_COLUMNS, enrich, state_after
 from cardsentry.operators.rules import velocity_alerts
 from cardsentry.session import materialize, new_run_dir
+from cardsentry.sources.transactions import read_landed
 from cardsentry.streaming import detect
 from tests.helpers import txns
 
@@ -92,3 +93,30 @@ def test_store_holds_the_alerts_that_were_published(spark):
     query.awaitTermination()
     published = {r.alert_id: r.detected_at for r in detect.read_alerts(spark, f"{run}/out").collect()}
     assert published and {r.alert_id: r.detected_at for r in detect.read_store_updates(spark, f"{run}/store").collect()} == published
+
+
+def test_profile_updates_of_one_query_are_read_without_a_shuffle(spark):
+    run, history = new_run_dir(spark, "test-updates"), txns(spark, SPEC)
+    land(history, run, 0, 20)
+    start = lambda name: detect.start_detection(spark, f"{run}/landing", f"{run}/out", f"{run}/{name}", CONFIG, outputs=("profiles",))
+    start("first").awaitTermination()
+    updates = detect.read_profiles(spark, f"{run}/out")
+    assert "Exchange" not in updates._jdf.queryExecution().executedPlan().toString()
+    assert updates.count() == len(SPEC)
+    start("second").awaitTermination()  # publishes the same updates again
+    assert detect.read_profiles(spark, f"{run}/out").count() == len(SPEC)
+
+
+def test_micro_batches_are_read_where_they_landed(spark, tmp_path, monkeypatch):
+    """Whatever the files are named, and also if they hold no rows."""
+    history, landing = txns(spark, SPEC), tmp_path / "landing"
+    read = []
+    monkeypatch.setattr(detect, "read_landed", lambda *a: read.append(a[2]) or read_landed(*a))
+    start = lambda: detect.start_detection(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"), CONFIG, outputs=("profiles",))
+    for name, rows in (("day 1 [50%25].parquet", history), ("none.parquet", history.limit(0))):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{name}-written"))
+        landing.mkdir(exist_ok=True)
+        next((tmp_path / f"{name}-written").glob("part-*")).rename(landing / name)
+        start().awaitTermination()
+    assert [len(files) for files in read] == [1, 0]
+    assert detect.read_profiles(spark, str(tmp_path / "out")).count() == len(SPEC)
